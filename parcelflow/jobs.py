@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators import analytics
+from parcelflow.operators import analytics, dedupe, quality
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
                                        ZONE_FILES, read_table)
 
@@ -64,3 +64,72 @@ def top_communes_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vefa_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.vefa_share_by_year(*_staged(spark, data_dir))
+
+
+# --- duplicates ------------------------------------------------------------------
+
+def duplicate_rank(spark: SparkSession, data_dir: str, keys=dedupe.BUSINESS_KEY) -> DataFrame:
+    return dedupe.duplicate_rank(_mutations(spark, data_dir), keys)
+
+
+def dedupe_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    parents, _ = dedupe.dedupe_cascade(*_staged(spark, data_dir))
+    return parents.select("run_id", "idg", "idmutation", "idpar", "datemut",
+                          "valeur_fonciere", "commune")
+
+
+def dedupe_cascade_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, children = dedupe.dedupe_cascade(*_staged(spark, data_dir))
+    return children.select("run_id", "idg", "libelle", "surface")
+
+
+def cross_tile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe.cross_tile_duplicates(_mutations(spark, data_dir))
+
+
+def dedupe_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe.dedupe_impact_report(*_staged(spark, data_dir))
+
+
+# --- quality and constraints -----------------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str, column: str = "codepostal") -> DataFrame:
+    return quality.check_not_null(_mutations(spark, data_dir), column)
+
+
+def check_unique(spark: SparkSession, data_dir: str, column: str = "idpar",
+                 run_id: int | None = None) -> DataFrame:
+    return quality.check_unique(_mutations(spark, data_dir), column, run_id)
+
+
+def check_strict_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_strict_positive(_staged(spark, data_dir)[1])
+
+
+def check_text_length(spark: SparkSession, data_dir: str, column: str = "codepostal",
+                      n: int = 5) -> DataFrame:
+    return quality.check_text_length(_mutations(spark, data_dir), column, n)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(*_staged(spark, data_dir))
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_check(*_staged(spark, data_dir))
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.foreign_key_check(*_staged(spark, data_dir))
+
+
+def cast_overflow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cast_overflow_rows(*_staged(spark, data_dir))
+
+
+def search_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.search_filter(_mutations(spark, data_dir))
+
+
+def staged_batch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staged_batch_pairing(*_staged(spark, data_dir))
