@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators import analytics, dedupe, quality
+from parcelflow.operators import analytics, approx, dedupe, names, quality, resales
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
                                        ZONE_FILES, read_table)
 
@@ -133,3 +133,37 @@ def search_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_batch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.staged_batch_pairing(*_staged(spark, data_dir))
+
+
+# --- names, addresses, resales and sketches --------------------------------------
+
+def commune_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.commune_name_canonical(_mutations(spark, data_dir))
+
+
+def address_normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.address_normalize_key(_mutations(spark, data_dir))
+
+
+def frequent_streets_topk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return names.frequent_streets_topk(_mutations(spark, data_dir), k)
+
+
+def parcel_resale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resales.parcel_resale_history(_mutations(spark, data_dir))
+
+
+def repeat_sales_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resales.repeat_sales_pairs(*_staged(spark, data_dir))
+
+
+def near_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resales.near_duplicate_sales(_mutations(spark, data_dir))
+
+
+def approx_distinct_parcels_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_parcels_by_commune(_mutations(spark, data_dir))
+
+
+def approx_price_quantiles_by_typology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_typology(*_staged(spark, data_dir))
