@@ -9,8 +9,11 @@ to a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelflow.operators import analytics, approx, dedupe, names, quality, resales
+from parcelflow.operators import analytics, approx, dedupe, history, names, quality, resales
+from parcelflow.session import scratch_path
+from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
                                        ZONE_FILES, read_table)
 
@@ -167,3 +170,40 @@ def approx_distinct_parcels_by_commune(spark: SparkSession, data_dir: str) -> Da
 
 def approx_price_quantiles_by_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_price_quantiles_by_typology(*_staged(spark, data_dir))
+
+
+# --- run history -----------------------------------------------------------------
+
+def run_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.run_change_set(_mutations(spark, data_dir))
+
+
+def parcel_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.parcel_history_scd2(_mutations(spark, data_dir))
+
+
+def maintain_parcel_history(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Build the type-2 history as a persistent table, applying one run at a time."""
+    mutations = _mutations(spark, data_dir)
+    # The run list is one small row per run.
+    runs = (mutations.groupBy("run_id").agg(F.min("staged_at").alias("ts"))
+            .orderBy("ts", "run_id").collect())
+    hist = None
+    for i, run in enumerate(runs):
+        run_rows = mutations.where(F.col("run_id") == run.run_id)
+        if hist is None:
+            hist = history.parcel_history_scd2(run_rows)
+        else:
+            hist = history.apply_run_to_history(hist, run_rows)
+        path = f"{table_path.rstrip('/')}/v{i}"
+        hist.write.mode("overwrite").parquet(path)
+        hist = spark.read.parquet(path)
+    return hist
+
+
+def incremental_upsert_curated(spark: SparkSession, data_dir: str,
+                               table_path: str | None = None) -> DataFrame:
+    """Merge every run's staged rows into the persistent current table and read it back."""
+    path = table_path or scratch_path(spark, "current")
+    merge_into_current(spark, path, history.authoritative_rows(_mutations(spark, data_dir)))
+    return read_current(spark, path).select(*history.CURRENT_COLUMNS, "source_run_id")
