@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import analytics, approx, dedupe, history, names, quality, resales
+from parcelflow.operators import (analytics, approx, dedupe, graph, history, names, quality,
+                                  models, resales)
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
@@ -207,3 +208,36 @@ def incremental_upsert_curated(spark: SparkSession, data_dir: str,
     path = table_path or scratch_path(spark, "current")
     merge_into_current(spark, path, history.authoritative_rows(_mutations(spark, data_dir)))
     return read_current(spark, path).select(*history.CURRENT_COLUMNS, "source_run_id")
+
+
+# --- graph and anomalies ---------------------------------------------------------
+
+def property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.property_groups(_mutations(spark, data_dir))
+
+
+def price_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_anomaly_flags(*_staged(spark, data_dir))
+
+
+# --- learned models ----------------------------------------------------------------
+
+def _save_metrics(metrics: DataFrame, path: str) -> None:
+    metrics.coalesce(1).write.mode("overwrite").json(path)
+
+
+def price_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit, save and evaluate the price model; returns test predictions."""
+    path = model_path or scratch_path(spark, "price_model")
+    predictions, metrics = models.price_model(*_staged(spark, data_dir), model_path=path)
+    _save_metrics(metrics, f"{path}/metrics")
+    return predictions.where(F.col("predicted") > 0)
+
+
+def typology_classifier(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
+    """Fit, save and evaluate the property-kind classifier; returns test predictions."""
+    path = model_path or scratch_path(spark, "typology_model")
+    predictions, metrics = models.typology_classifier(*_staged(spark, data_dir), model_path=path)
+    _save_metrics(metrics, f"{path}/metrics")
+    return predictions

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.stats import grouped_median
+from parcelflow.functions.stats import grouped_median, grouped_quantiles
 from parcelflow.operators.current import (CURRENT_ROWS_SQL, TRANSACTIONS_SQL, current_rows,
                                           current_rows_with_land,
                                           transactions, with_commune_key)
@@ -169,3 +169,39 @@ SELECT left(first_idpar, 2) AS department, year(datemut) AS year, count(*) AS sa
        count(*) FILTER (WHERE vefa) AS vefa_sales,
        count(*) FILTER (WHERE vefa) / count(*) AS share
 FROM tx GROUP BY ALL"""
+
+
+def price_anomaly_flags(mutations: DataFrame, classes: DataFrame, min_sales: int = 20,
+                        fence: float = 3.0) -> DataFrame:
+    """Transactions whose price per m² lies beyond ``fence`` interquartile ranges.
+
+    Quartiles are exact (linear interpolation) per (commune key, kind of
+    property) with at least ``min_sales`` transactions; symbolic prices of 1
+    and transactions without land never take part.
+    """
+    tx = priced_transactions(mutations, classes).select(
+        "idmutation", "commune_key", "typologie", "price_m2")
+    quart = (grouped_quantiles(tx, ["commune_key", "typologie"], "price_m2",
+                               {"q1": 0.25, "q3": 0.75})
+             .where(F.col("n") >= min_sales)
+             .select(F.col("commune_key").alias("_ck"), F.col("typologie").alias("_ty"),
+                     "q1", "q3"))
+    joined = tx.join(quart, tx["commune_key"].eqNullSafe(quart["_ck"])
+                     & tx["typologie"].eqNullSafe(quart["_ty"]))
+    iqr = F.col("q3") - F.col("q1")
+    direction = (F.when(F.col("price_m2") < F.col("q1") - fence * iqr, "low")
+                 .when(F.col("price_m2") > F.col("q3") + fence * iqr, "high"))
+    return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
+            .select("idmutation", "commune_key", "typologie", "price_m2", "direction"))
+
+
+PRICE_ANOMALY_FLAGS_SQL = "WITH" + TRANSACTIONS_SQL + """,
+t AS (SELECT idmutation, commune_key, typologie, price / land_m2 AS price_m2 FROM tx
+      WHERE land_m2 > 0 AND price > 1),
+q AS (SELECT commune_key, typologie, quantile_cont(price_m2, 0.25) AS q1,
+             quantile_cont(price_m2, 0.75) AS q3 FROM t GROUP BY ALL HAVING count(*) >= 20)
+SELECT idmutation, t.commune_key, t.typologie, price_m2,
+       CASE WHEN price_m2 < q1 - 3 * (q3 - q1) THEN 'low' ELSE 'high' END AS direction
+FROM t JOIN q ON t.commune_key IS NOT DISTINCT FROM q.commune_key
+  AND t.typologie IS NOT DISTINCT FROM q.typologie
+WHERE price_m2 < q1 - 3 * (q3 - q1) OR price_m2 > q3 + 3 * (q3 - q1)"""
