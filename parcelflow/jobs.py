@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import (analytics, approx, dedupe, graph, history, names, quality,
+from parcelflow.operators import (analytics, approx, dedupe, flatten, graph, history, names, quality,
                                   models, resales)
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
@@ -241,3 +241,53 @@ def typology_classifier(spark: SparkSession, data_dir: str,
     predictions, metrics = models.typology_classifier(*_staged(spark, data_dir), model_path=path)
     _save_metrics(metrics, f"{path}/metrics")
     return predictions
+
+
+# --- flattening saved answers ------------------------------------------------------
+
+def response_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.response_features(_responses(spark, data_dir))
+
+
+def transaction_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.transaction_project(_responses(spark, data_dir))
+
+
+def disposition_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.disposition_explode(_responses(spark, data_dir))
+
+
+def parcel_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.parcel_explode(_responses(spark, data_dir))
+
+
+def first_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.first_address(_responses(spark, data_dir))
+
+
+def class_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.class_explode(_responses(spark, data_dir))
+
+
+def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.date_parse(_responses(spark, data_dir))
+
+
+def flatten_responses_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.flatten_responses(_responses(spark, data_dir))
+
+
+def flatten_classes_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.flatten_classes(_responses(spark, data_dir))
+
+
+def flatten_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.flatten_rejects(_responses(spark, data_dir))
+
+
+def record_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.record_validate(_responses(spark, data_dir))
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten.surrogate_key(_responses(spark, data_dir))
