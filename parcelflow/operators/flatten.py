@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from parcelflow.functions import json as J
 
 RESPONSE_KEY = ("run_id", "zone_id", "tile_path")
+# A response is one distinct logged answer of a tile.
+ANSWER = (*RESPONSE_KEY, "_answer")
 POSITIONS = ("feature_pos", "disposition_pos", "parcel_pos")
 ADDRESS_FIELDS = ("btq", "voie", "novoie", "codvoie", "commune", "typvoie", "codepostal")
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -43,24 +45,24 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-M-d"))
 
 
-def latest_answers(responses: DataFrame) -> DataFrame:
-    """The latest status-200 answer of each tile (identical log rows count once).
+def saved_answers(responses: DataFrame) -> DataFrame:
+    """Status-200 rows of the fetch log, identical rows once.
 
-    A tile answered twice in one run (a zone fetched again after a restart)
-    keeps its later answer. The choice is a map-side-combinable aggregate.
+    Each distinct row is one answer, identified by ``_answer``, a hash of the
+    whole row: a tile answered twice in one run (its zone fetched again
+    after a restart) contributes both answers, and the duplicate sales they
+    share are removed later by business-key deduplication.
     """
-    ok = responses.where(F.col("status") == 200)
-    latest = F.max_by(F.struct("body", "received_at", "attempt"),
-                      F.struct("received_at", "attempt", "body"))
-    return (ok.groupBy(*RESPONSE_KEY).agg(latest.alias("_a"))
-            .select(*RESPONSE_KEY, "_a.body", "_a.received_at", "_a.attempt"))
+    ok = responses.where(F.col("status") == 200).dropDuplicates()
+    answer_id = F.xxhash64(*[F.col(c) for c in ok.columns])
+    return ok.select(*RESPONSE_KEY, "attempt", "received_at", "body", answer_id.alias("_answer"))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
     """Parse bodies: ``body_ok`` and the ``features`` array (NULL when the body fails)."""
     ok, root = J.parse_strict(F.col("body"))
     features = J.as_array(root, "$.features")
-    return answers.select(*RESPONSE_KEY, (ok & features.isNotNull()).alias("body_ok"),
+    return answers.select(*ANSWER, (ok & features.isNotNull()).alias("body_ok"),
                           features.alias("_features"))
 
 
@@ -71,7 +73,7 @@ def feature_rows(parsed: DataFrame) -> DataFrame:
     false; an empty ``features`` array gives no row. ``f_error`` names the
     feature's first failing check (NULL when it passes).
     """
-    exploded = parsed.select(*RESPONSE_KEY, "body_ok",
+    exploded = parsed.select(*ANSWER, "body_ok",
                              F.posexplode_outer("_features").alias("feature_pos", "_f"))
     exploded = exploded.where(~F.col("body_ok") | F.col("feature_pos").isNotNull())
     f = F.col("_f")
@@ -83,7 +85,7 @@ def feature_rows(parsed: DataFrame) -> DataFrame:
     nature = J.as_string(J.get(f, "$.properties.nature_mutation.libelle"))
     dispositions = J.as_array(f, "$.properties.dispositions")
     rows = exploded.select(
-        *RESPONSE_KEY, "body_ok",
+        *ANSWER, "body_ok",
         F.coalesce("feature_pos", F.lit(-1)).alias("feature_pos"),
         (F.col("body_ok") & is_obj).alias("is_object"),
         (F.col("body_ok") & has_props).alias("has_properties"),
@@ -106,11 +108,11 @@ def disposition_rows(features: DataFrame) -> DataFrame:
     """One row per disposition element of features whose ``dispositions`` is an array."""
     carried = ["f_error", "vefa", "datemut_text", "typologie", "nature"]
     exploded = features.where(F.col("_dispositions").isNotNull()).select(
-        *RESPONSE_KEY, "feature_pos", *carried,
+        *ANSWER, "feature_pos", *carried,
         F.posexplode("_dispositions").alias("disposition_pos", "_d"))
     d = F.col("_d")
     rows = exploded.select(
-        *RESPONSE_KEY, "feature_pos", "disposition_pos", *carried,
+        *ANSWER, "feature_pos", "disposition_pos", *carried,
         J.is_object(d).alias("d_is_object"),
         J.as_natural_long(J.get(d, "$.idmutation")).alias("idmutation"),
         J.as_number(J.get(d, "$.valeurfonc")).alias("valeurfonc"),
@@ -130,14 +132,14 @@ def parcel_rows(dispositions: DataFrame) -> DataFrame:
     carried = ["f_error", "d_error", "vefa", "datemut_text", "typologie", "nature",
                "idmutation", "valeurfonc"]
     exploded = dispositions.where(F.col("d_is_object") & F.col("_parcelles").isNotNull()).select(
-        *RESPONSE_KEY, "feature_pos", "disposition_pos", *carried,
+        *ANSWER, "feature_pos", "disposition_pos", *carried,
         F.posexplode("_parcelles").alias("parcel_pos", "_p"))
     p = F.col("_p")
     adresses = J.as_array(p, "$.adresses")
     first = F.get(adresses, 0)
     address_ok = F.coalesce((F.size(adresses) > 0) & J.is_object(first), F.lit(False))
     rows = exploded.select(
-        *RESPONSE_KEY, *POSITIONS, *carried,
+        *ANSWER, *POSITIONS, *carried,
         J.is_object(p).alias("p_is_object"),
         J.as_string(J.get(p, "$.idpar")).alias("idpar"),
         J.as_boolean(J.get(p, "$.parcvendue")).alias("vendu"),
@@ -172,7 +174,7 @@ class Walk:
     """All levels of a set of answers, computed lazily and shared by the jobs."""
 
     def __init__(self, responses: DataFrame):
-        self.answers = latest_answers(responses)
+        self.answers = saved_answers(responses)
         self.parsed = parse_answers(self.answers)
         self.features = feature_rows(self.parsed)
         self.dispositions = disposition_rows(self.features)
@@ -186,30 +188,30 @@ class Walk:
         """
         neg = F.lit(-1)
         body = self.features.where(~F.col("body_ok")).select(
-            *RESPONSE_KEY, neg.alias("f"), neg.alias("d"), neg.alias("p"),
+            *ANSWER, neg.alias("f"), neg.alias("d"), neg.alias("p"),
             F.lit("body").alias("path"), F.lit("body").alias("field"))
         feat = self.features.where(F.col("f_error").isNotNull()).select(
-            *RESPONSE_KEY, F.col("feature_pos").alias("f"), neg.alias("d"), neg.alias("p"),
+            *ANSWER, F.col("feature_pos").alias("f"), neg.alias("d"), neg.alias("p"),
             _path(F.col("feature_pos")).alias("path"), F.col("f_error").alias("field"))
         disp = self.dispositions.where(F.col("f_error").isNull() & F.col("d_error").isNotNull()).select(
-            *RESPONSE_KEY, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
+            *ANSWER, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
             neg.alias("p"), _path(F.col("feature_pos"), F.col("disposition_pos")).alias("path"),
             F.col("d_error").alias("field"))
         parc = self.parcels.where(F.col("f_error").isNull() & F.col("d_error").isNull()
                                   & F.col("p_error").isNotNull()).select(
-            *RESPONSE_KEY, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
+            *ANSWER, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
             F.col("parcel_pos").alias("p"),
             _path(F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")).alias("path"),
             F.col("p_error").alias("field"))
         errors = body.unionByName(feat).unionByName(disp).unionByName(parc)
         first = F.min(F.struct(_position(F.col("f"), F.col("d"), F.col("p")).alias("stop"),
                                "path", "field"))
-        return (errors.groupBy(*RESPONSE_KEY).agg(first.alias("_e"))
-                .select(*RESPONSE_KEY, "_e.stop", "_e.path", "_e.field"))
+        return (errors.groupBy(*ANSWER).agg(first.alias("_e"))
+                .select(*ANSWER, "_e.stop", "_e.path", "_e.field"))
 
     def _before_stop(self, df: DataFrame, pos: Column) -> DataFrame:
-        stops = self.stops().select(*RESPONSE_KEY, "stop")
-        return (df.join(stops, list(RESPONSE_KEY), "left")
+        stops = self.stops().select(*ANSWER, "stop")
+        return (df.join(stops, list(ANSWER), "left")
                 .where(F.col("stop").isNull() | (pos < F.col("stop"))).drop("stop"))
 
     def emitted_parcels(self) -> DataFrame:
@@ -222,10 +224,10 @@ class Walk:
         """Non-object dispositions and parcels skipped before their response's stop."""
         neg = F.lit(-1)
         d = self.dispositions.where(F.col("f_error").isNull() & ~F.col("d_is_object")).select(
-            *RESPONSE_KEY, _position(F.col("feature_pos"), F.col("disposition_pos"), neg).alias("_pos"))
+            *ANSWER, _position(F.col("feature_pos"), F.col("disposition_pos"), neg).alias("_pos"))
         p = self.parcels.where(F.col("f_error").isNull() & F.col("d_error").isNull()
                                & ~F.col("p_is_object")).select(
-            *RESPONSE_KEY, _position(*[F.col(c) for c in POSITIONS]).alias("_pos"))
+            *ANSWER, _position(*[F.col(c) for c in POSITIONS]).alias("_pos"))
         both = d.unionByName(p)
         return self._before_stop(both, F.col("_pos"))
 
@@ -233,12 +235,12 @@ class Walk:
         """Emitted parcels whose date parses, with the staging columns and ``_dcnt``."""
         rows = self.emitted_parcels().withColumn("datemut", parse_date(F.col("datemut_text")))
         return rows.where(F.col("datemut").isNotNull()).select(
-            *RESPONSE_KEY, *POSITIONS, "idpar", "idmutation", "vefa", "typologie", "datemut",
+            *ANSWER, *POSITIONS, "idpar", "idmutation", "vefa", "typologie", "datemut",
             "nature", *ADDRESS_FIELDS, F.col("valeurfonc").alias("valeur_fonciere"), "vendu", "_dcnt")
 
     def date_rejects(self) -> DataFrame:
         rows = self.emitted_parcels().where(parse_date(F.col("datemut_text")).isNull())
-        return rows.select(*RESPONSE_KEY, F.lit("date").alias("stage"),
+        return rows.select(*ANSWER, F.lit("date").alias("stage"),
                            _path(*[F.col(c) for c in POSITIONS]).alias("path"),
                            F.lit("datemut").alias("field"))
 
@@ -310,7 +312,7 @@ def date_parse(responses: DataFrame) -> DataFrame:
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    return Walk(responses).staged_parcels().drop("_dcnt")
+    return Walk(responses).staged_parcels().drop("_dcnt", "_answer")
 
 
 def flatten_classes(responses: DataFrame) -> DataFrame:
@@ -321,18 +323,18 @@ def flatten_classes(responses: DataFrame) -> DataFrame:
 def flatten_rejects(responses: DataFrame) -> DataFrame:
     w = Walk(responses)
     stops = w.stops().select(*RESPONSE_KEY, F.lit("truncate").alias("stage"), "path", "field")
-    return stops.unionByName(w.date_rejects())
+    return stops.unionByName(w.date_rejects().drop("_answer"))
 
 
 def record_validate(responses: DataFrame) -> DataFrame:
     w = Walk(responses)
-    kept = w.emitted_parcels().groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("kept_parcels"))
-    skipped = w.skipped_elements().groupBy(*RESPONSE_KEY).agg(
+    kept = w.emitted_parcels().groupBy(*ANSWER).agg(F.count(F.lit(1)).alias("kept_parcels"))
+    skipped = w.skipped_elements().groupBy(*ANSWER).agg(
         F.count(F.lit(1)).alias("skipped_elements"))
-    stops = w.stops().select(*RESPONSE_KEY, F.col("path").alias("first_error"))
-    keys = w.answers.select(*RESPONSE_KEY)
-    out = (keys.join(stops, list(RESPONSE_KEY), "left").join(kept, list(RESPONSE_KEY), "left")
-           .join(skipped, list(RESPONSE_KEY), "left"))
+    stops = w.stops().select(*ANSWER, F.col("path").alias("first_error"))
+    keys = w.answers.select(*ANSWER)
+    out = (keys.join(stops, list(ANSWER), "left").join(kept, list(ANSWER), "left")
+           .join(skipped, list(ANSWER), "left"))
     return out.select(*RESPONSE_KEY, F.col("first_error").isNotNull().alias("truncated"),
                       "first_error",
                       F.coalesce("kept_parcels", F.lit(0)).cast("bigint").alias("kept_parcels"),
@@ -359,12 +361,13 @@ def assign_row_ids(rows: DataFrame) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     offsets = (tile_off.join(zone_off.select("run_id", "zone_id", "_zoff"), ["run_id", "zone_id"])
                .select(*RESPONSE_KEY, (F.col("_zoff") + F.col("_toff")).alias("_off")))
-    in_tile = Window.partitionBy(*RESPONSE_KEY).orderBy(*POSITIONS)
+    ties = ["_answer"] if "_answer" in rows.columns else []
+    in_tile = Window.partitionBy(*RESPONSE_KEY).orderBy(*POSITIONS, *ties)
     return (rows.join(offsets, list(RESPONSE_KEY))
             .withColumn("idg", (F.col("_off") + F.row_number().over(in_tile) - 1).cast("bigint"))
             .drop("_off"))
 
 
 def surrogate_key(responses: DataFrame) -> DataFrame:
-    rows = flatten_responses(responses).select(*RESPONSE_KEY, *POSITIONS)
-    return assign_row_ids(rows)
+    rows = Walk(responses).staged_parcels().select(*ANSWER, *POSITIONS)
+    return assign_row_ids(rows).drop("_answer")

@@ -32,17 +32,19 @@ def parse_date(text):
         return None
 
 
-def latest_answers(rows):
-    """rows: dicts of tile_responses; the latest 200 answer per tile."""
-    best = {}
+def saved_answers(rows):
+    """rows: dicts of tile_responses; distinct status-200 rows as (tile key, row)."""
+    seen = set()
+    out = []
     for r in rows:
         if r["status"] != 200:
             continue
-        key = (r["run_id"], r["zone_id"], r["tile_path"])
-        rank = (r["received_at"], r["attempt"], r["body"])
-        if key not in best or rank > best[key][0]:
-            best[key] = (rank, r)
-    return {k: v[1] for k, v in best.items()}
+        ident = tuple(sorted(r.items()))
+        if ident in seen:
+            continue
+        seen.add(ident)
+        out.append(((r["run_id"], r["zone_id"], r["tile_path"]), r))
+    return out
 
 
 def walk(body):

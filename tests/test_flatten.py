@@ -1,5 +1,4 @@
-import datetime as dt
-import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,10 +17,7 @@ def _expected(data_dir):
     cur = con.execute("SELECT * FROM tile_responses")
     names = [d[0] for d in cur.description]
     rows = [dict(zip(names, r)) for r in cur.fetchall()]
-    out = {}
-    for key, r in json_walk.latest_answers(rows).items():
-        out[key] = json_walk.walk(r["body"])
-    return out
+    return [(key, json_walk.walk(r["body"])) for key, r in json_walk.saved_answers(rows)]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -33,57 +29,57 @@ def case(request, data_root):
 
 def test_staged_parcels_match_python_walk(spark, case):
     data_dir, expected = case
-    want = set()
-    for key, (parcels, _, _, _) in expected.items():
+    want = Counter()
+    for key, (parcels, _, _, _) in expected:
         for p in parcels:
             date = json_walk.parse_date(p["datemut_text"])
             if date is None:
                 continue
-            want.add(key + tuple(p[c] for c in POS) + (p["idpar"], p["idmutation"], date,
-                                                       p["valeur_fonciere"], p["commune"],
-                                                       p["codepostal"], p["vendu"]))
+            want[key + tuple(p[c] for c in POS) + (p["idpar"], p["idmutation"], date,
+                                                   p["valeur_fonciere"], p["commune"],
+                                                   p["codepostal"], p["vendu"])] += 1
     got_df = jobs.flatten_responses_to_staging(spark, data_dir)
     cols = [*KEY, *POS, "idpar", "idmutation", "datemut", "valeur_fonciere", "commune",
             "codepostal", "vendu"]
-    got = [tuple(r[c] for c in cols) for r in got_df.select(*cols).collect()]
-    assert len(got) == len(set(got))
-    assert set(got) == want
+    got = Counter(tuple(r[c] for c in cols) for r in got_df.select(*cols).collect())
+    assert got == want
 
 
 def test_classes_match_python_walk(spark, case):
     data_dir, expected = case
-    want = set()
-    for key, (parcels, classes, _, _) in expected.items():
+    want = Counter()
+    for key, (parcels, classes, _, _) in expected:
         dated = {tuple(p[c] for c in POS) for p in parcels
                  if json_walk.parse_date(p["datemut_text"]) is not None}
         for c in classes:
             pos = tuple(c[k] for k in POS)
             if pos in dated:
-                want.add(key + pos + (c["class_pos"], c["libelle"], c["surface"]))
-    got = {tuple(r) for r in jobs.flatten_classes_to_staging(spark, data_dir).collect()}
+                want[key + pos + (c["class_pos"], c["libelle"], c["surface"])] += 1
+    got = Counter(tuple(r) for r in jobs.flatten_classes_to_staging(spark, data_dir).collect())
     assert got == want
 
 
 def test_record_validate_matches_python_walk(spark, case):
     data_dir, expected = case
-    want = {key: (stop is not None, stop[0] if stop else None, len(parcels), skipped)
-            for key, (parcels, _, stop, skipped) in expected.items()}
-    got = {tuple(r[c] for c in KEY): (r.truncated, r.first_error, r.kept_parcels, r.skipped_elements)
-           for r in jobs.record_validate(spark, data_dir).collect()}
+    want = Counter(key + (stop is not None, stop[0] if stop else None, len(parcels), skipped)
+                   for key, (parcels, _, stop, skipped) in expected)
+    got = Counter(tuple(r[c] for c in KEY) + (r.truncated, r.first_error, r.kept_parcels,
+                                              r.skipped_elements)
+                  for r in jobs.record_validate(spark, data_dir).collect())
     assert got == want
 
 
 def test_rejects_match_python_walk(spark, case):
     data_dir, expected = case
-    want = set()
-    for key, (parcels, _, stop, _) in expected.items():
+    want = Counter()
+    for key, (parcels, _, stop, _) in expected:
         if stop:
-            want.add(key + ("truncate",) + stop)
+            want[key + ("truncate",) + stop] += 1
         for p in parcels:
             if json_walk.parse_date(p["datemut_text"]) is None:
-                want.add(key + ("date", "f{feature_pos}.d{disposition_pos}.p{parcel_pos}".format(**p),
-                                "datemut"))
-    got = {tuple(r) for r in jobs.flatten_rejects(spark, data_dir).collect()}
+                want[key + ("date", "f{feature_pos}.d{disposition_pos}.p{parcel_pos}".format(**p),
+                            "datemut")] += 1
+    got = Counter(tuple(r) for r in jobs.flatten_rejects(spark, data_dir).collect())
     assert got == want
 
 
@@ -102,6 +98,6 @@ def test_surrogate_keys_are_dense_and_ordered(spark, sf_mid):
 def test_surrogate_keys_do_not_depend_on_partitioning(spark, sf_mid):
     from parcelflow.sources.tables import read_table
     resp = read_table(spark, sf_mid, "tile_responses")
-    a = {tuple(r) for r in flatten.surrogate_key(resp).collect()}
-    b = {tuple(r) for r in flatten.surrogate_key(resp.repartition(7).orderBy(F.rand(3))).collect()}
+    a = Counter(tuple(r) for r in flatten.surrogate_key(resp).collect())
+    b = Counter(tuple(r) for r in flatten.surrogate_key(resp.repartition(7).orderBy(F.rand(3))).collect())
     assert a == b
