@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, graph, history, names, quality,
-                                  models, resales)
+                                  models, profile, resales, tiles)
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
@@ -291,3 +291,33 @@ def record_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.surrogate_key(_responses(spark, data_dir))
+
+
+# --- the fetch log -----------------------------------------------------------------
+
+def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.classified_answers(_responses(spark, data_dir))
+
+
+def fetch_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.fetch_outcome_summary(_responses(spark, data_dir))
+
+
+def split_depth_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.split_depth_stats(_responses(spark, data_dir))
+
+
+def tile_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.tile_retry_queue(_responses(spark, data_dir))
+
+
+def resume_pending_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.resume_pending_tiles(_responses(spark, data_dir))
+
+
+def empty_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.empty_zone_report(_responses(spark, data_dir))
+
+
+def response_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.response_field_types(_responses(spark, data_dir))

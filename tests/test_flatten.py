@@ -101,3 +101,54 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark, sf_mid):
     a = Counter(tuple(r) for r in flatten.surrogate_key(resp).collect())
     b = Counter(tuple(r) for r in flatten.surrogate_key(resp.repartition(7).orderBy(F.rand(3))).collect())
     assert a == b
+
+
+def _python_types(data_dir):
+    import json as _json
+    con = duck(data_dir)
+    cur = con.execute("SELECT * FROM tile_responses")
+    names = [d[0] for d in cur.description]
+    rows = [dict(zip(names, r)) for r in cur.fetchall()]
+    occ, resp = Counter(), {}
+
+    def kind(v):
+        if isinstance(v, dict):
+            return "object"
+        if isinstance(v, list):
+            return "array"
+        if isinstance(v, bool):
+            return "boolean"
+        if v is None:
+            return "null"
+        if isinstance(v, str):
+            return "string"
+        return "integer" if isinstance(v, int) else "decimal"
+
+    def visit(v, path, ident):
+        if isinstance(v, dict):
+            for k, x in v.items():
+                p = f"{path}.{k}" if path else k
+                occ[(p, kind(x))] += 1
+                resp.setdefault((p, kind(x)), set()).add(ident)
+                visit(x, p, ident)
+        elif isinstance(v, list):
+            for x in v:
+                p = path + "[]"
+                occ[(p, kind(x))] += 1
+                resp.setdefault((p, kind(x)), set()).add(ident)
+                visit(x, p, ident)
+
+    for key, r in json_walk.saved_answers(rows):
+        try:
+            doc = _json.loads(r["body"])
+        except ValueError:
+            continue
+        visit(doc, "", id(r))
+    return {k: (n, len(resp[k])) for k, n in occ.items()}
+
+
+def test_field_types_match_python(spark, sf_mid):
+    want = _python_types(sf_mid)
+    got = {(r.path, r.json_type): (r.occurrences, r.responses)
+           for r in jobs.response_field_types(spark, sf_mid).collect()}
+    assert got == want
