@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import (analytics, approx, dedupe, flatten, graph, history, names, quality,
-                                  models, profile, resales, tiles)
+from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, names,
+                                  models, profile, quality, resales, tiles)
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
+from parcelflow.sources.zones import scan_zones
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
                                        ZONE_FILES, read_table)
 
@@ -321,3 +322,39 @@ def empty_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.response_field_types(_responses(spark, data_dir))
+
+
+# --- zones and geometry ------------------------------------------------------------
+
+def zone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones, _ = scan_zones(_zone_files(spark, data_dir))
+    return zones
+
+
+def polygon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.zone_rings(_zone_files(spark, data_dir))
+
+
+def polygon_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.polygon_bbox(_zone_files(spark, data_dir))
+
+
+def polygon_clip(spark: SparkSession, data_dir: str, axis: str = "x",
+                 side: str = "low") -> DataFrame:
+    return geometry.polygon_clip(_zone_files(spark, data_dir), axis, side)
+
+
+def polygon_bisect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.polygon_bisect(_zone_files(spark, data_dir))
+
+
+def zone_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.zone_area(_zone_files(spark, data_dir))
+
+
+def tile_geometry_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.tile_geometry_rebuild(_zone_files(spark, data_dir), _responses(spark, data_dir))
+
+
+def tile_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.tile_coverage_check(_zone_files(spark, data_dir), _responses(spark, data_dir))
