@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, names,
                                   models, profile, quality, resales, tiles)
+from parcelflow.plans import consolidate
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.zones import scan_zones
@@ -358,3 +359,38 @@ def tile_geometry_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.tile_coverage_check(_zone_files(spark, data_dir), _responses(spark, data_dir))
+
+
+# --- consolidation and publication -------------------------------------------------
+
+def consolidate_staged_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           run_id: int | None = None) -> DataFrame:
+    """Consolidate one run (default: the latest) into curated exports and views."""
+    out = out_dir or scratch_path(spark, "curated")
+    curated, _ = consolidate.consolidate_run(spark, *_staged(spark, data_dir), out, run_id)
+    return curated
+
+
+def consolidate_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        run_id: int | None = None) -> DataFrame:
+    out = out_dir or scratch_path(spark, "curated")
+    _, curated = consolidate.consolidate_run(spark, *_staged(spark, data_dir), out, run_id)
+    return curated
+
+
+def publish_and_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         raise_on_failure: bool = False) -> DataFrame:
+    """Consolidate the latest run, publish the views and report the declared tests."""
+    out = out_dir or scratch_path(spark, "curated")
+    m, c = consolidate.consolidate_run(spark, *_staged(spark, data_dir), out)
+    return consolidate.publish_and_validate(spark, m, c, raise_on_failure)
+
+
+def run_quality_report(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:
+    """Write the per-run quality report, then fail if any test failed."""
+    report = quality.quality_report(*_staged(spark, data_dir))
+    report.write.mode("overwrite").parquet(report_path)
+    written = spark.read.parquet(report_path)
+    if not written.where(~F.col("passed")).isEmpty():
+        raise consolidate.QualityCheckFailed(written.where(~F.col("passed")).collect())
+    return written
