@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, names,
                                   models, profile, quality, resales, tiles)
-from parcelflow.plans import consolidate
+from parcelflow.plans import consolidate, extract, pipeline
 from parcelflow.session import scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
+from parcelflow.sources.fetch import LogReplayTransport
 from parcelflow.sources.zones import scan_zones
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
                                        ZONE_FILES, read_table)
@@ -394,3 +395,49 @@ def run_quality_report(spark: SparkSession, data_dir: str, report_path: str) ->
     if not written.where(~F.col("passed")).isEmpty():
         raise consolidate.QualityCheckFailed(written.where(~F.col("passed")).collect())
     return written
+
+
+# --- extraction --------------------------------------------------------------------
+# Without network access to the search service, these jobs answer requests
+# from the recorded fetch log of one run (default: the last run in the log).
+
+def _replay(spark: SparkSession, data_dir: str, run_id: int | None):
+    log = _responses(spark, data_dir)
+    if run_id is None:
+        run_id = int(log.agg(F.max("run_id")).first()[0])
+    return LogReplayTransport(log, run_id), run_id
+
+
+def zone_fetch(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+               run_id: int | None = None) -> DataFrame:
+    transport, _ = _replay(spark, data_dir, run_id)
+    return extract.fetch_once(spark, _zone_files(spark, data_dir), transport,
+                              work_dir or scratch_path(spark, "fetch"))
+
+
+def adaptive_tiling(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                    run_id: int | None = None, max_depth: int = extract.MAX_DEPTH) -> DataFrame:
+    """Final answer of every tile of a replayed extraction run."""
+    transport, run = _replay(spark, data_dir, run_id)
+    zones, _ = scan_zones(_zone_files(spark, data_dir))
+    responses, _ = extract.adaptive_tiling(spark, zones, transport,
+                                           work_dir or scratch_path(spark, "tiling"), run,
+                                           max_depth, retry_wait_s=0)
+    return tiles.final_answers(responses).select("run_id", "zone_id", "tile_path", "attempt",
+                                                 "status", "outcome")
+
+
+def extract_zones_to_staging(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                             run_id: int | None = None) -> DataFrame:
+    transport, run = _replay(spark, data_dir, run_id)
+    return extract.extract_zones_to_staging(spark, _zone_files(spark, data_dir), transport,
+                                            work_dir or scratch_path(spark, "extract"), run,
+                                            retry_wait_s=0)
+
+
+def etl_full_run(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                 run_id: int | None = None, raise_on_failure: bool = False) -> DataFrame:
+    transport, run = _replay(spark, data_dir, run_id)
+    return pipeline.etl_full_run(spark, _zone_files(spark, data_dir), transport,
+                                 work_dir or scratch_path(spark, "etl"), run, retry_wait_s=0,
+                                 raise_on_failure=raise_on_failure)
