@@ -19,7 +19,9 @@ from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.fetch import LogReplayTransport
 from parcelflow.sources.zones import scan_zones
 from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
-                                       ZONE_FILES, read_table)
+                                       ZONE_FILES, read_table, table_path)
+from parcelflow.streaming import fetch_log
+from parcelflow.streaming import staging as staging_stream
 
 
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -441,3 +443,24 @@ def etl_full_run(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return pipeline.etl_full_run(spark, _zone_files(spark, data_dir), transport,
                                  work_dir or scratch_path(spark, "etl"), run, retry_wait_s=0,
                                  raise_on_failure=raise_on_failure)
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def streaming_fetch_outcomes(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    return fetch_log.run_hourly_outcomes(spark, table_path(data_dir, TILE_RESPONSES),
+                                         out_dir or scratch_path(spark, "outcomes_stream"))
+
+
+def streaming_flatten_responses(spark: SparkSession, data_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    return fetch_log.run_flatten_stream(spark, table_path(data_dir, TILE_RESPONSES),
+                                        out_dir or scratch_path(spark, "flatten_stream"))
+
+
+def streaming_staged_upsert(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    base = (out_dir or scratch_path(spark, "upsert_stream")).rstrip("/")
+    return staging_stream.run_staged_upsert(spark, table_path(data_dir, STAGED_MUTATIONS),
+                                            f"{base}/current", f"{base}/checkpoint")

@@ -96,3 +96,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file (not a folder), through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_reader(spark: SparkSession, path: str, schema: str,
+                  files_per_batch: int | None = None):
+    """A streaming Parquet reader over a table that is a folder or a single file.
+
+    The file source watches folders; a single-file table is watched through
+    its parent folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.format("parquet")
+    if is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).option("path", parent)
+    return reader.option("path", path)
