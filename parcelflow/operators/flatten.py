@@ -48,14 +48,19 @@ def parse_date(text: Column) -> Column:
 def saved_answers(responses: DataFrame) -> DataFrame:
     """Status-200 rows of the fetch log, identical rows once.
 
-    Each distinct row is one answer, identified by ``_answer``, a hash of the
-    whole row: a tile answered twice in one run (its zone fetched again
-    after a restart) contributes both answers, and the duplicate sales they
-    share are removed later by business-key deduplication.
+    Each distinct row is one answer, identified by ``_answer``, a SHA-256
+    digest of the whole row: a tile answered twice in one run (its zone
+    fetched again after a restart) contributes both answers, and the
+    duplicate sales they share are removed later by business-key
+    deduplication. Grouping by the answer key leaves the rows hash-partitioned
+    by it, so the per-answer window of the walk needs no further shuffle.
     """
-    ok = responses.where(F.col("status") == 200).dropDuplicates()
-    answer_id = F.xxhash64(*[F.col(c) for c in ok.columns])
-    return ok.select(*RESPONSE_KEY, "attempt", "received_at", "body", answer_id.alias("_answer"))
+    ok = responses.where(F.col("status") == 200)
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in ok.columns]
+    digest = F.sha2(F.concat_ws("\u0001", *cols), 256)
+    return (ok.withColumn("_answer", digest).groupBy(*ANSWER)
+            .agg(F.any_value("attempt").alias("attempt"), F.any_value("received_at").alias("received_at"),
+                 F.any_value("body").alias("body")))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
@@ -171,65 +176,102 @@ def _position(f: Column, d: Column, p: Column) -> Column:
 
 
 class Walk:
-    """All levels of a set of answers, computed lazily and shared by the jobs."""
+    """The truncating walk of a set of answers, in one pass.
+
+    Features, dispositions and parcels are exploded with *outer* explodes, so
+    an element whose own check fails (or that has no children) still leaves
+    one row; children are only expanded below elements that pass, as the
+    depth-first walk would. Every row carries its error position, and the
+    stop of an answer is the smallest error position over the answer's rows,
+    taken with a window over the answer (already clustered by it, so no
+    shuffle and no join back).
+    """
 
     def __init__(self, responses: DataFrame):
         self.answers = saved_answers(responses)
-        self.parsed = parse_answers(self.answers)
-        self.features = feature_rows(self.parsed)
-        self.dispositions = disposition_rows(self.features)
-        self.parcels = parcel_rows(self.dispositions)
+        feats = feature_rows(parse_answers(self.answers))
+        carried_f = ["body_ok", "f_error", "vefa", "datemut_text", "typologie", "nature"]
+        disp = feats.select(
+            *ANSWER, "feature_pos", *carried_f,
+            F.posexplode_outer(F.when(F.col("body_ok") & F.col("f_error").isNull(),
+                                      F.col("_dispositions"))).alias("disposition_pos", "_d"))
+        d = F.col("_d")
+        disp = disp.select(
+            *ANSWER, "feature_pos", "disposition_pos", *carried_f,
+            J.is_object(d).alias("d_is_object"),
+            J.as_natural_long(J.get(d, "$.idmutation")).alias("idmutation"),
+            J.as_number(J.get(d, "$.valeurfonc")).alias("valeurfonc"),
+            J.as_array(d, "$.parcelles").alias("_parcelles"))
+        d_error = _first_failure([
+            ("parcelles", F.col("_parcelles").isNull()),
+            ("valeurfonc", F.col("valeurfonc").isNull()),
+            ("idmutation", F.col("idmutation").isNull()),
+        ])
+        disp = disp.withColumn("d_error", F.when(F.col("d_is_object"), d_error))
+        carried_d = carried_f + ["d_is_object", "d_error", "idmutation", "valeurfonc"]
+        parc = disp.select(
+            *ANSWER, "feature_pos", "disposition_pos", *carried_d,
+            F.posexplode_outer(F.when(F.col("d_is_object") & F.col("d_error").isNull(),
+                                      F.col("_parcelles"))).alias("parcel_pos", "_p"))
+        p = F.col("_p")
+        adresses = J.as_array(p, "$.adresses")
+        first = F.get(adresses, 0)
+        address_ok = F.coalesce((F.size(adresses) > 0) & J.is_object(first), F.lit(False))
+        parc = parc.select(
+            *ANSWER, *POSITIONS, *carried_d,
+            J.is_object(p).alias("p_is_object"),
+            J.as_string(J.get(p, "$.idpar")).alias("idpar"),
+            J.as_boolean(J.get(p, "$.parcvendue")).alias("vendu"),
+            J.as_array(p, "$.dcnt").alias("_dcnt"),
+            address_ok.alias("address_ok"),
+            *[F.when(address_ok, J.as_string(J.get(first, f"$.{k}"))).alias(k)
+              for k in ADDRESS_FIELDS])
+        p_error = _first_failure([
+            ("dcnt", F.col("_dcnt").isNull()),
+            ("idpar", F.col("idpar").isNull()),
+            ("parcvendue", F.col("vendu").isNull()),
+            ("adresses", ~F.col("address_ok")),
+        ])
+        parc = parc.withColumn("p_error", F.when(F.col("p_is_object"), p_error))
+        f, dp, pp = F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")
+        neg = F.lit(-1)
+        error = (
+            F.when(~F.col("body_ok"), F.struct(_position(neg, neg, neg).alias("pos"),
+                                               F.lit("body").alias("path"), F.lit("body").alias("field")))
+            .when(F.col("f_error").isNotNull(), F.struct(_position(f, neg, neg).alias("pos"),
+                                                         _path(f).alias("path"),
+                                                         F.col("f_error").alias("field")))
+            .when(F.col("d_error").isNotNull(), F.struct(_position(f, dp, neg).alias("pos"),
+                                                         _path(f, dp).alias("path"),
+                                                         F.col("d_error").alias("field")))
+            .when(F.col("p_error").isNotNull(), F.struct(_position(f, dp, pp).alias("pos"),
+                                                         _path(f, dp, pp).alias("path"),
+                                                         F.col("p_error").alias("field"))))
+        per_answer = Window.partitionBy(*ANSWER)
+        self.nodes = (parc.withColumn("_err", error)
+                      .withColumn("_stop", F.min("_err").over(per_answer)))
+
+    def _before_stop(self, pos: Column) -> Column:
+        return F.col("_stop").isNull() | (pos < F.col("_stop.pos"))
 
     def stops(self) -> DataFrame:
-        """The first failing element of each stopped response.
-
-        Columns: RESPONSE_KEY, ``stop`` (struct of the three positions),
-        ``path`` and ``field``.
-        """
-        neg = F.lit(-1)
-        body = self.features.where(~F.col("body_ok")).select(
-            *ANSWER, neg.alias("f"), neg.alias("d"), neg.alias("p"),
-            F.lit("body").alias("path"), F.lit("body").alias("field"))
-        feat = self.features.where(F.col("f_error").isNotNull()).select(
-            *ANSWER, F.col("feature_pos").alias("f"), neg.alias("d"), neg.alias("p"),
-            _path(F.col("feature_pos")).alias("path"), F.col("f_error").alias("field"))
-        disp = self.dispositions.where(F.col("f_error").isNull() & F.col("d_error").isNotNull()).select(
-            *ANSWER, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
-            neg.alias("p"), _path(F.col("feature_pos"), F.col("disposition_pos")).alias("path"),
-            F.col("d_error").alias("field"))
-        parc = self.parcels.where(F.col("f_error").isNull() & F.col("d_error").isNull()
-                                  & F.col("p_error").isNotNull()).select(
-            *ANSWER, F.col("feature_pos").alias("f"), F.col("disposition_pos").alias("d"),
-            F.col("parcel_pos").alias("p"),
-            _path(F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")).alias("path"),
-            F.col("p_error").alias("field"))
-        errors = body.unionByName(feat).unionByName(disp).unionByName(parc)
-        first = F.min(F.struct(_position(F.col("f"), F.col("d"), F.col("p")).alias("stop"),
-                               "path", "field"))
-        return (errors.groupBy(*ANSWER).agg(first.alias("_e"))
-                .select(*ANSWER, "_e.stop", "_e.path", "_e.field"))
-
-    def _before_stop(self, df: DataFrame, pos: Column) -> DataFrame:
-        stops = self.stops().select(*ANSWER, "stop")
-        return (df.join(stops, list(ANSWER), "left")
-                .where(F.col("stop").isNull() | (pos < F.col("stop"))).drop("stop"))
+        """The first failing element of each stopped answer: ANSWER, stop, path, field."""
+        first = self.nodes.where(F.col("_err").isNotNull() & (F.col("_err") == F.col("_stop")))
+        return first.select(*ANSWER, F.col("_stop.pos").alias("stop"),
+                            F.col("_stop.path").alias("path"), F.col("_stop.field").alias("field"))
 
     def emitted_parcels(self) -> DataFrame:
-        """Valid parcel rows reached before their response's stop (before any date check)."""
-        valid = self.parcels.where(F.col("f_error").isNull() & F.col("d_error").isNull()
-                                   & F.col("p_is_object") & F.col("p_error").isNull())
-        return self._before_stop(valid, _position(*[F.col(c) for c in POSITIONS]))
+        """Valid parcel rows reached before their answer's stop (before any date check)."""
+        pos = _position(*[F.col(c) for c in POSITIONS])
+        return self.nodes.where(F.col("parcel_pos").isNotNull() & F.col("p_is_object")
+                                & F.col("p_error").isNull() & self._before_stop(pos))
 
     def skipped_elements(self) -> DataFrame:
-        """Non-object dispositions and parcels skipped before their response's stop."""
-        neg = F.lit(-1)
-        d = self.dispositions.where(F.col("f_error").isNull() & ~F.col("d_is_object")).select(
-            *ANSWER, _position(F.col("feature_pos"), F.col("disposition_pos"), neg).alias("_pos"))
-        p = self.parcels.where(F.col("f_error").isNull() & F.col("d_error").isNull()
-                               & ~F.col("p_is_object")).select(
-            *ANSWER, _position(*[F.col(c) for c in POSITIONS]).alias("_pos"))
-        both = d.unionByName(p)
-        return self._before_stop(both, F.col("_pos"))
+        """Non-object dispositions and parcels skipped before their answer's stop."""
+        f, dp, pp = F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")
+        disp = dp.isNotNull() & ~F.col("d_is_object") & self._before_stop(_position(f, dp, F.lit(-1)))
+        parc = pp.isNotNull() & ~F.col("p_is_object") & self._before_stop(_position(f, dp, pp))
+        return self.nodes.where(disp | parc).select(*ANSWER)
 
     def staged_parcels(self) -> DataFrame:
         """Emitted parcels whose date parses, with the staging columns and ``_dcnt``."""
@@ -245,6 +287,13 @@ class Walk:
                            F.lit("datemut").alias("field"))
 
 
+def structural_levels(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every feature, disposition and parcel element, whatever the validity of its parents."""
+    features = feature_rows(parse_answers(saved_answers(responses)))
+    dispositions = disposition_rows(features)
+    return features, dispositions, parcel_rows(dispositions)
+
+
 def valid_classes(parcels: DataFrame) -> DataFrame:
     """Land-use entries of parcels: objects with a string ``libregroupement`` and a number ``surface >= 1``."""
     exploded = parcels.where(F.col("_dcnt").isNotNull()).select(
@@ -264,12 +313,12 @@ def valid_classes(parcels: DataFrame) -> DataFrame:
 # --- query-shaped views -------------------------------------------------------------
 
 def response_features(responses: DataFrame) -> DataFrame:
-    w = Walk(responses)
-    return w.features.select(*RESPONSE_KEY, "feature_pos", "body_ok", "is_object", "has_properties")
+    features, _, _ = structural_levels(responses)
+    return features.select(*RESPONSE_KEY, "feature_pos", "body_ok", "is_object", "has_properties")
 
 
 def transaction_project(responses: DataFrame) -> DataFrame:
-    f = Walk(responses).features.where(F.col("is_object") & F.col("has_properties"))
+    f = structural_levels(responses)[0].where(F.col("is_object") & F.col("has_properties"))
     valid = (F.col("vefa").isNotNull() & F.col("datemut_text").isNotNull()
              & F.col("typologie").isNotNull() & F.col("nature").isNotNull()
              & F.col("n_dispositions").isNotNull())
@@ -278,7 +327,7 @@ def transaction_project(responses: DataFrame) -> DataFrame:
 
 
 def disposition_explode(responses: DataFrame) -> DataFrame:
-    d = Walk(responses).dispositions
+    d = structural_levels(responses)[1]
     valid = (F.col("d_is_object") & F.col("idmutation").isNotNull()
              & F.col("valeurfonc").isNotNull() & F.col("n_parcels").isNotNull())
     return d.select(*RESPONSE_KEY, "feature_pos", "disposition_pos",
@@ -287,7 +336,7 @@ def disposition_explode(responses: DataFrame) -> DataFrame:
 
 
 def parcel_explode(responses: DataFrame) -> DataFrame:
-    p = Walk(responses).parcels
+    p = structural_levels(responses)[2]
     valid = (F.col("p_is_object") & F.col("idpar").isNotNull() & F.col("vendu").isNotNull()
              & F.col("has_dcnt") & F.col("address_ok"))
     return p.select(*RESPONSE_KEY, *POSITIONS, F.col("p_is_object").alias("is_object"), "idpar",
@@ -295,12 +344,12 @@ def parcel_explode(responses: DataFrame) -> DataFrame:
 
 
 def first_address(responses: DataFrame) -> DataFrame:
-    p = Walk(responses).parcels.where("address_ok")
+    p = structural_levels(responses)[2].where("address_ok")
     return p.select(*RESPONSE_KEY, *POSITIONS, *ADDRESS_FIELDS)
 
 
 def class_explode(responses: DataFrame) -> DataFrame:
-    p = Walk(responses).parcels.where("has_dcnt")
+    p = structural_levels(responses)[2].where("has_dcnt")
     return valid_classes(p).select(*RESPONSE_KEY, *POSITIONS, "class_pos", "libelle", "surface")
 
 
@@ -327,14 +376,19 @@ def flatten_rejects(responses: DataFrame) -> DataFrame:
 
 
 def record_validate(responses: DataFrame) -> DataFrame:
+    """Per answer: whether it was cut short, where, and what was kept or skipped before."""
     w = Walk(responses)
-    kept = w.emitted_parcels().groupBy(*ANSWER).agg(F.count(F.lit(1)).alias("kept_parcels"))
-    skipped = w.skipped_elements().groupBy(*ANSWER).agg(
-        F.count(F.lit(1)).alias("skipped_elements"))
-    stops = w.stops().select(*ANSWER, F.col("path").alias("first_error"))
-    keys = w.answers.select(*ANSWER)
-    out = (keys.join(stops, list(ANSWER), "left").join(kept, list(ANSWER), "left")
-           .join(skipped, list(ANSWER), "left"))
+    nodes = w.nodes
+    f, dp, pp = F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")
+    kept = (pp.isNotNull() & F.col("p_is_object") & F.col("p_error").isNull()
+            & w._before_stop(_position(f, dp, pp)))
+    skipped = ((dp.isNotNull() & ~F.col("d_is_object") & w._before_stop(_position(f, dp, F.lit(-1))))
+               | (pp.isNotNull() & ~F.col("p_is_object") & w._before_stop(_position(f, dp, pp))))
+    per_answer = nodes.groupBy(*ANSWER).agg(
+        F.max("_stop.path").alias("first_error"),
+        F.count_if(kept).alias("kept_parcels"), F.count_if(skipped).alias("skipped_elements"))
+    # Answers with an empty features array have no node row.
+    out = w.answers.select(*ANSWER).join(per_answer, list(ANSWER), "left")
     return out.select(*RESPONSE_KEY, F.col("first_error").isNotNull().alias("truncated"),
                       "first_error",
                       F.coalesce("kept_parcels", F.lit(0)).cast("bigint").alias("kept_parcels"),
