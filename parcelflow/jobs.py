@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, names,
                                   models, profile, quality, resales, tiles)
 from parcelflow.plans import consolidate, extract, pipeline
-from parcelflow.session import scratch_path
+from parcelflow.session import configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.fetch import LogReplayTransport
 from parcelflow.sources.zones import scan_zones
@@ -24,21 +24,27 @@ from parcelflow.streaming import fetch_log
 from parcelflow.streaming import staging as staging_stream
 
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # The jobs' semantics rely on a few SQL settings (UTC, last duplicate JSON
+    # key wins); apply them to whatever session runs the job.
+    configure(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (read_table(spark, data_dir, STAGED_MUTATIONS),
-            read_table(spark, data_dir, STAGED_CLASSES))
+    return _read(spark, data_dir, STAGED_MUTATIONS), _read(spark, data_dir, STAGED_CLASSES)
 
 
 def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, STAGED_MUTATIONS)
+    return _read(spark, data_dir, STAGED_MUTATIONS)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TILE_RESPONSES)
+    return _read(spark, data_dir, TILE_RESPONSES)
 
 
 def _zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ZONE_FILES)
+    return _read(spark, data_dir, ZONE_FILES)
 
 
 # --- analytics over current rows -------------------------------------------------
@@ -449,18 +455,21 @@ def etl_full_run(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 def streaming_fetch_outcomes(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
+    configure(spark)
     return fetch_log.run_hourly_outcomes(spark, table_path(data_dir, TILE_RESPONSES),
                                          out_dir or scratch_path(spark, "outcomes_stream"))
 
 
 def streaming_flatten_responses(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
+    configure(spark)
     return fetch_log.run_flatten_stream(spark, table_path(data_dir, TILE_RESPONSES),
                                         out_dir or scratch_path(spark, "flatten_stream"))
 
 
 def streaming_staged_upsert(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
+    configure(spark)
     base = (out_dir or scratch_path(spark, "upsert_stream")).rstrip("/")
     return staging_stream.run_staged_upsert(spark, table_path(data_dir, STAGED_MUTATIONS),
                                             f"{base}/current", f"{base}/checkpoint")

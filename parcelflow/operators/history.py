@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.functions.joins import attach_lookup
+
 # A parcel sale with its price: a price change shows as a removal and an addition.
 PRICED_KEY = ("idmutation", "idpar", "datemut", "valeur_fonciere")
 SALE_KEY = ("idmutation", "idpar", "datemut")
@@ -115,21 +117,38 @@ def apply_run_to_history(history: DataFrame, run_rows: DataFrame) -> DataFrame:
             .unionByName(closed).unionByName(opened))
 
 
+def latest_run_per_batch(rows: DataFrame, ts: str = "staged_at", run: str = "run_id") -> DataFrame:
+    """(batch, _latest_ts, _latest_run): each batch's latest run by (ts, run).
+
+    A map-side-combined aggregate: a batch holding a large share of all rows
+    costs one small partial result per partition, never a hot task.
+    """
+    latest = F.max(F.struct(F.col(ts).alias("t"), F.col(run).alias("r")))
+    return (rows.groupBy("batch").agg(latest.alias("_l"))
+            .select("batch", F.col("_l.t").alias("_latest_ts"), F.col("_l.r").alias("_latest_run")))
+
+
+def rows_of_latest_runs(rows: DataFrame, ts: str = "staged_at", run: str = "run_id") -> DataFrame:
+    """The rows of each batch's latest run (the per-batch lookup is size-checked)."""
+    latest = latest_run_per_batch(rows, ts, run)
+    joined = attach_lookup(rows, latest, F.col("batch"), "batch", "_latest_ts", "_latest_run")
+    return (joined.where((F.col(ts) == F.col("_latest_ts")) & (F.col(run) == F.col("_latest_run")))
+            .drop("_latest_ts", "_latest_run"))
+
+
 def authoritative_rows(mutations: DataFrame, key=PRICED_KEY) -> DataFrame:
     """Per batch, the rows of its latest run, one per key (lowest idg).
 
     The latest run is the greatest (staged_at, run_id) among the batch's rows.
     Output: CURRENT_COLUMNS plus idg, source_run_id and source_ts.
     """
-    run_rank = F.struct("staged_at", "run_id")
-    latest = F.max(run_rank).over(Window.partitionBy("batch"))
+    latest = latest_run_per_batch(mutations)
+    rows = attach_lookup(mutations, latest, F.col("batch"), "batch", "_latest_ts", "_latest_run")
+    rows = rows.where(F.col("run_id") == F.col("_latest_run"))
     per_key = Window.partitionBy("batch", *key).orderBy("idg")
-    return (mutations.repartition("batch")
-            .withColumn("_latest", latest)
-            .where(F.col("run_id") == F.col("_latest.run_id"))
-            .withColumn("_k", F.row_number().over(per_key)).where(F.col("_k") == 1)
+    return (rows.withColumn("_k", F.row_number().over(per_key)).where(F.col("_k") == 1)
             .select(*CURRENT_COLUMNS, "idg", F.col("run_id").alias("source_run_id"),
-                    F.col("_latest.staged_at").alias("source_ts")))
+                    F.col("_latest_ts").alias("source_ts")))
 
 
 RUN_CHANGE_SET_SQL = """

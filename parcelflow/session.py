@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,15 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep durable intermediate tables and default outputs there, so that
-    a lost executor never loses finished work. The setting must be made by
-    whoever starts the session; the library never invents a machine-local one.
+    a lost executor never loses finished work. On a cluster the setting must
+    be made by whoever starts the session, and the library refuses to run
+    without it. Only a local-mode session (one machine, whose temporary
+    folder every executor thread shares) gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for durable "
-            "intermediate tables before running this job")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for durable "
+                "intermediate tables before running this job")
+        path = tempfile.mkdtemp(prefix="parcelflow-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.operators.history import PRICED_KEY
+from parcelflow.operators.history import PRICED_KEY, rows_of_latest_runs
 from parcelflow.session import checkpoint_dir, exists
 
 MERGE_BUCKETS = 64
@@ -24,13 +24,10 @@ def _bucket(buckets: int) -> F.Column:
 
 def resolve_current(rows: DataFrame, key=PRICED_KEY) -> DataFrame:
     """Per batch keep only its latest run's rows; per key the lowest idg."""
-    latest = F.max(F.struct("source_ts", "source_run_id")).over(Window.partitionBy("batch"))
+    latest = rows_of_latest_runs(rows, ts="source_ts", run="source_run_id")
     per_key = Window.partitionBy("batch", *key).orderBy("idg")
-    return (rows.withColumn("_latest", latest)
-            .where((F.col("source_ts") == F.col("_latest.source_ts"))
-                   & (F.col("source_run_id") == F.col("_latest.source_run_id")))
-            .withColumn("_k", F.row_number().over(per_key)).where(F.col("_k") == 1)
-            .drop("_latest", "_k"))
+    return (latest.withColumn("_k", F.row_number().over(per_key)).where(F.col("_k") == 1)
+            .drop("_k"))
 
 
 def merge_into_current(spark: SparkSession, table_path: str, updates: DataFrame,
@@ -50,7 +47,7 @@ def merge_into_current(spark: SparkSession, table_path: str, updates: DataFrame,
             return
         existing = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
         combined = existing.unionByName(updates.select(*existing.columns))
-    merged = resolve_current(combined.repartition("bucket", "batch"))
+    merged = resolve_current(combined)
     # The merged rows are written to the reliable checkpoint folder first, so
     # the overwrite never reads the files it replaces.
     merged = merged.checkpoint()
