@@ -473,3 +473,15 @@ def streaming_staged_upsert(spark: SparkSession, data_dir: str,
     base = (out_dir or scratch_path(spark, "upsert_stream")).rstrip("/")
     return staging_stream.run_staged_upsert(spark, table_path(data_dir, STAGED_MUTATIONS),
                                             f"{base}/current", f"{base}/checkpoint")
+
+
+# --- further queries -------------------------------------------------------------------
+
+def zone_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone files and features the zone scan set aside, with the reason."""
+    _, rejects = scan_zones(_zone_files(spark, data_dir))
+    return rejects.select("path", "zone_id", "reason")
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resales.repeat_sales_index(*_staged(spark, data_dir))

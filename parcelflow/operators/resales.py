@@ -114,3 +114,29 @@ WHERE idmutation_1 IS NOT NULL AND days_between > 0"""
 
 
 REPEAT_SALES_PAIRS_SQL = _repeat_sales_sql()
+
+
+def repeat_sales_index(mutations: DataFrame, classes: DataFrame) -> DataFrame:
+    """Repeat-sales index: per department and year of the later sale, the exact
+    median annualised log return of single-parcel resales and the number of pairs.
+
+    Department is the first two characters of the parcel id.
+    """
+    from parcelflow.functions.stats import grouped_median
+
+    pairs = repeat_sales_pairs(mutations, classes)
+    dated = (pairs.join(parcel_sales(mutations).select(
+        "idpar", F.col("idmutation").alias("idmutation_2"), F.col("datemut").alias("_d2")),
+        ["idpar", "idmutation_2"])
+        .select(F.substring("idpar", 1, 2).alias("department"), F.year("_d2").alias("year"),
+                "annual_log_return"))
+    return grouped_median(dated, ["department", "year"], "annual_log_return",
+                          "median_annual_log_return").withColumnRenamed("n", "pairs")
+
+
+REPEAT_SALES_INDEX_SQL = "WITH p AS (" + REPEAT_SALES_PAIRS_SQL + """),
+d AS (""" + PARCEL_RESALE_HISTORY_SQL.replace("\n", " ") + """)
+SELECT left(p.idpar, 2) AS department, year(d.datemut) AS year, count(*) AS pairs,
+       median(p.annual_log_return) AS median_annual_log_return
+FROM p JOIN d ON d.idpar = p.idpar AND d.idmutation = p.idmutation_2
+GROUP BY ALL"""

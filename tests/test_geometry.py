@@ -164,3 +164,19 @@ def test_zone_scan_matches_python(spark, data_root):
         texts = {r.zone_id: r.geometry for r in jobs.zone_scan(spark, d).collect()}
         assert all(t == json.dumps(want[z][3], separators=(",", ":"), ensure_ascii=False)
                    for z, t in texts.items())
+
+
+def test_zone_scan_rejects_give_reasons(spark, data_root):
+    import os
+    rejects = jobs.zone_scan_rejects(spark, os.path.join(data_root, "sf0.01")).collect()
+    reasons = {r.reason for r in rejects}
+    assert "file is not a JSON object with a features array" in reasons
+    assert all(r.path for r in rejects)
+    # Made-up file: one good feature, one number, one without geometry.
+    doc = {"features": [{"geometry": {"type": "Polygon", "coordinates": []}}, 5, {"properties": {}}]}
+    zones = spark.createDataFrame([("f.json", json.dumps(doc))], "file_name string, content string")
+    from parcelflow.sources.zones import scan_zones
+    good, bad = scan_zones(zones)
+    assert [r.zone_id for r in good.collect()] == ["f.json#0"]
+    assert {(r.zone_id, r.reason) for r in bad.collect()} == {
+        ("f.json#1", "feature is not an object"), ("f.json#2", "feature has no geometry object")}

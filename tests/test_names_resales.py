@@ -13,6 +13,7 @@ CASES = [
     ("parcel_resale_history", resales.PARCEL_RESALE_HISTORY_SQL),
     ("repeat_sales_pairs", resales.REPEAT_SALES_PAIRS_SQL),
     ("near_duplicate_sales", resales.NEAR_DUPLICATE_SALES_SQL),
+    ("repeat_sales_index", resales.REPEAT_SALES_INDEX_SQL),
 ]
 
 
