@@ -17,23 +17,30 @@ from pyspark.sql import functions as F
 
 
 def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                      quantiles: dict[str, float]) -> DataFrame:
+                      quantiles: dict[str, float], keep_if_any: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For a group of ``n`` values sorted ascending, quantile ``q`` sits at the
     1-based position ``1 + (n - 1) * q``; between two positions the values are
     interpolated. ``q = 0.5`` is the median (the mean of the two middle values
     when ``n`` is even). NULL values are ignored. Output: ``group_cols``, ``n``
-    and one column per entry of ``quantiles``.
+    and one column per entry of ``quantiles``. With ``keep_if_any`` (a boolean
+    column), only groups where some row has it true are returned.
+
+    Rows are partitioned by group once; the (value, count) reduction and the
+    running-count window both reuse that partitioning.
     """
     groups = list(group_cols)
-    counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    rows = df.where(F.col(value_col).isNotNull()).repartition(*groups)
+    flag = [F.max(F.col(keep_if_any)).alias("_keep")] if keep_if_any else []
+    counts = rows.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"), *flag)
     running = Window.partitionBy(*groups).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     counts = (counts.withColumn("_cum", F.sum("_c").over(running))
               .withColumn("_n", F.sum("_c").over(whole)))
+    if keep_if_any:
+        counts = counts.withColumn("_keep", F.max("_keep").over(whole)).where("_keep")
     picks = []
     selectors = []
     for name, q in quantiles.items():
@@ -59,6 +66,6 @@ def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def grouped_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                   out: str = "median") -> DataFrame:
+                   out: str = "median", keep_if_any: str | None = None) -> DataFrame:
     """Exact median per group (mean of the two middle values for even n)."""
-    return grouped_quantiles(df, group_cols, value_col, {out: 0.5})
+    return grouped_quantiles(df, group_cols, value_col, {out: 0.5}, keep_if_any)
