@@ -4,10 +4,11 @@ The graph is kept bipartite (parcel — transaction) instead of linking every
 pair of parcels of a transaction, so a 300-parcel portfolio sale adds 300
 edges, not 45,000. Components are found by min-label propagation: each round
 a transaction takes the smallest label of its parcels and each parcel the
-smallest label of its transactions. Labels only decrease and are always a
-parcel id of the same component, so at the fixed point every parcel carries
-the smallest idpar of its component. Each round's labels are checkpointed to
-the shared folder, which keeps the plan short and survives executor loss.
+smallest label of its transactions, then takes its label's own label. Labels
+only decrease and are always a parcel id of the same component, so at the
+fixed point every parcel carries the smallest idpar of its component. Each
+round's labels are checkpointed to the shared folder, which keeps the plan
+short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -25,22 +26,35 @@ def sale_edges(mutations: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(idpar, label): label is the smallest idpar of the parcel's component."""
+    """(idpar, label): label is the smallest idpar of the parcel's component.
+
+    Each round propagates labels over two hops (parcel, sale, parcel) and then
+    shortcuts: a parcel takes the label of its label, which is in the same
+    component and never larger. Shortcutting makes long chains converge in a
+    logarithmic number of rounds instead of one round per hop.
+    """
     checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
-    labels = edges.select("idpar").distinct().withColumn("label", F.col("idpar")).checkpoint()
+    labels = edges.select("idpar").distinct().withColumn("label", F.col("idpar"))
     for _ in range(max_rounds):
         tx_label = (edges.join(labels, "idpar").groupBy("idmutation")
                     .agg(F.min("label").alias("tx_label")))
         offered = (edges.join(tx_label, "idmutation").groupBy("idpar")
                    .agg(F.min("tx_label").alias("offered")))
-        updated = (labels.join(offered, "idpar", "left")
+        stepped = (labels.join(offered, "idpar", "left")
                    .select("idpar", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        if updated.where("_moved").isEmpty():
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
+                           F.col("label").alias("_was"))
+                   .persist())
+        parent = stepped.select(F.col("idpar").alias("_of"), F.col("label").alias("_next"))
+        jumped = (stepped.join(parent, stepped["label"] == parent["_of"], "left")
+                  .select("idpar", F.least("label", F.coalesce("_next", "label")).alias("label"),
+                          "_was")
+                  .checkpoint())
+        # The round is durable in the checkpoint; its input is no longer needed.
+        stepped.unpersist()
+        if jumped.where(F.col("label") < F.col("_was")).isEmpty():
+            return jumped.drop("_was")
+        labels = jumped.drop("_was")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 

@@ -57,3 +57,13 @@ def test_property_groups_chain(spark):
 
 def test_price_anomaly_flags_match_sql(spark, sf_mid):
     assert_same_rows(jobs.price_anomaly_flags(spark, sf_mid), analytics.PRICE_ANOMALY_FLAGS_SQL, sf_mid)
+
+
+def test_long_chain_converges_to_its_smallest_parcel(spark):
+    # Made-up chain of 40 parcels, each sale linking two neighbours, listed out of order.
+    names = [f"P{i:03d}" for i in range(40)]
+    rows = [(names[i], i) for i in range(39)] + [(names[i + 1], i) for i in range(39)]
+    rows.reverse()
+    df = spark.createDataFrame(rows, "idpar string, idmutation long")
+    got = {r.idpar: (r.group_id, r.group_size, r.transactions) for r in property_groups(df).collect()}
+    assert got == {n: ("P000", 40, 39) for n in names}
