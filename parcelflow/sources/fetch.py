@@ -104,9 +104,11 @@ class LogReplayTransport(Transport):
     def __init__(self, log: DataFrame, run_id: int):
         latest = Window.partitionBy("zone_id", "tile_path", "attempt").orderBy(
             F.col("received_at").desc(), F.col("status").desc_nulls_last(), F.col("body").desc())
+        # Every round of an extraction looks answers up here; resolve them once.
         self.answers = (log.where(F.col("run_id") == run_id)
                         .withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1)
-                        .select("zone_id", "tile_path", "attempt", "status", "body", "received_at"))
+                        .select("zone_id", "tile_path", "attempt", "status", "body", "received_at")
+                        .persist())
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         keys = ["zone_id", "tile_path", "attempt"]
