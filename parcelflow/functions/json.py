@@ -78,10 +78,12 @@ def number_at_least(v: Column, bound: float) -> Column:
     exponent forms go through a double.
     """
     t = scalar_type(v)
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    # Exact below 10 (37 fractional digits); larger values are far from any
+    # bound near 1 and compare correctly as doubles.
+    exact = F.try_variant_get(v, "$", "decimal(38,37)")
     approx = F.try_variant_get(v, "$", "double")
     return F.when(t.isin("DOUBLE", "FLOAT"), approx >= bound).when(
-        is_number(v), F.coalesce(exact >= F.lit(bound).cast("decimal(38,18)"), approx >= bound))
+        is_number(v), F.coalesce(exact >= F.lit(bound).cast("decimal(38,37)"), approx >= bound))
 
 
 def json_type(v: Column) -> Column:
