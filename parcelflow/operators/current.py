@@ -50,16 +50,20 @@ def with_commune_key(rows: DataFrame, mutations: DataFrame, out: str = "commune_
     return with_folded(rows, "commune", out, source=mutations)
 
 
-def current_rows_with_land(mutations: DataFrame, classes: DataFrame) -> DataFrame:
-    """Current rows with the land area of their class rows (0 when none)."""
-    cur = current_rows(mutations)
+def current_rows_with_land(mutations: DataFrame, classes: DataFrame,
+                           current: DataFrame | None = None) -> DataFrame:
+    """Current rows with the land area of their class rows (0 when none).
+
+    ``current`` may pass already computed current rows.
+    """
+    cur = current if current is not None else current_rows(mutations)
     land = class_area_per_row(classes)
     return (cur.join(land, ["run_id", "idg"], "left")
             .withColumn("land_m2", F.coalesce(F.col("land_m2"), F.lit(0.0))))
 
 
 def transactions(mutations: DataFrame, classes: DataFrame,
-                 with_commune: bool = False) -> DataFrame:
+                 with_commune: bool = False, current: DataFrame | None = None) -> DataFrame:
     """One row per transaction (``idmutation``) over its current rows.
 
     ``price`` adds each distinct disposition price once: a disposition's price
@@ -67,8 +71,9 @@ def transactions(mutations: DataFrame, classes: DataFrame,
     ``typologie`` is the most frequent value, ties to the smallest.
     With ``with_commune``, the transaction also carries the commune key and
     ``idpar`` of its lowest-idg current row (``commune_key``, ``first_idpar``).
+    ``current`` may pass already computed current rows.
     """
-    rows = current_rows_with_land(mutations, classes)
+    rows = current_rows_with_land(mutations, classes, current)
     aggs = [
         F.min("datemut").alias("datemut"),
         F.count_distinct("idpar").alias("n_parcels"),
