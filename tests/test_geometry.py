@@ -180,3 +180,27 @@ def test_zone_scan_rejects_give_reasons(spark, data_root):
     assert [r.zone_id for r in good.collect()] == ["f.json#0"]
     assert {(r.zone_id, r.reason) for r in bad.collect()} == {
         ("f.json#1", "feature is not an object"), ("f.json#2", "feature has no geometry object")}
+
+
+def test_zone_folder_reads_top_level_files_only(spark, scratch_dir):
+    import os
+    from parcelflow.sources.zones import read_zone_folder, scan_zones
+    folder = os.path.join(scratch_dir, "zones")
+    os.makedirs(os.path.join(folder, "old"))
+    poly = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
+    # Made-up zone folder: two GeoJSON files with odd extensions, a note, a subfolder and a hidden file.
+    with open(os.path.join(folder, "a.geojson"), "w") as f:
+        json.dump({"features": [{"geometry": poly}, {"geometry": poly}]}, f)
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        json.dump({"features": [{"geometry": poly}]}, f)
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("fetch again next quarter\n")
+    with open(os.path.join(folder, "old", "c.geojson"), "w") as f:
+        json.dump({"features": [{"geometry": poly}]}, f)
+    with open(os.path.join(folder, ".hidden.geojson"), "w") as f:
+        json.dump({"features": [{"geometry": poly}]}, f)
+    files = read_zone_folder(spark, folder)
+    assert sorted(r.file_name for r in files.collect()) == ["a.geojson", "b.json", "notes.txt"]
+    zones, rejects = scan_zones(files)
+    assert sorted(r.zone_id for r in zones.collect()) == ["a.geojson#0", "a.geojson#1", "b.json#0"]
+    assert [r.path for r in rejects.collect()] == ["notes.txt"]
