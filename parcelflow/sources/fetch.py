@@ -59,39 +59,48 @@ class HttpTransport(Transport):
     headers: dict = field(default_factory=lambda: {"Content-Type": "application/json",
                                                    "accept": "application/json"})
 
+    def request_url(self) -> str:
+        return (f"{self.base_url.rstrip('/')}/{self.api_key}/{self.endpoint}?"
+                + urllib.parse.urlencode(list(self.filters)))
+
     def fetch(self, requests: DataFrame) -> DataFrame:
-        url = (f"{self.base_url.rstrip('/')}/{self.api_key}/{self.endpoint}?"
-               + urllib.parse.urlencode(list(self.filters)))
+        url = self.request_url()
         headers = dict(self.headers)
         timeout = self.timeout_s
         secret = self.api_key
 
         def send(batches):
             for pdf in batches:
-                statuses, bodies, times = [], [], []
-                for geometry in pdf["geometry"]:
-                    payload = json.dumps({"geojson": json.loads(geometry)}).encode()
-                    req = urllib.request.Request(url, data=payload, headers=headers, method="POST")
-                    try:
-                        with urllib.request.urlopen(req, timeout=timeout) as resp:
-                            statuses.append(resp.status)
-                            bodies.append(resp.read().decode("utf-8", "replace"))
-                    except urllib.error.HTTPError as err:
-                        statuses.append(err.code)
-                        bodies.append(err.read().decode("utf-8", "replace"))
-                    except (urllib.error.URLError, OSError) as err:
-                        statuses.append(None)
-                        bodies.append(str(err).replace(secret, "***"))
-                    times.append(dt.datetime.now(dt.timezone.utc))
+                answers = [post_geometry(url, headers, g, timeout, secret) for g in pdf["geometry"]]
                 yield pd.DataFrame({"zone_id": pdf["zone_id"], "tile_path": pdf["tile_path"],
                                     "attempt": pdf["attempt"],
-                                    "status": pd.array(statuses, dtype="Int32"),
-                                    "body": bodies, "received_at": times})
+                                    "status": pd.array([a[0] for a in answers], dtype="Int32"),
+                                    "body": [a[1] for a in answers],
+                                    "received_at": [a[2] for a in answers]})
 
         spread = requests.repartition(self.max_in_flight)
         return spread.mapInPandas(send, ANSWER_SCHEMA)
 
 
+def post_geometry(url: str, headers: dict, geometry: str, timeout: float, secret: str,
+                  opener=urllib.request.urlopen) -> tuple:
+    """POST ``{"geojson": geometry}``; returns (status, body, received_at).
+
+    HTTP errors keep their status and body; a network error has no status
+    and its text as body, with the key removed.
+    """
+    payload = json.dumps({"geojson": json.loads(geometry)}).encode()
+    req = urllib.request.Request(url, data=payload, headers=headers, method="POST")
+    try:
+        with opener(req, timeout=timeout) as resp:
+            status, body = resp.status, resp.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as err:
+        status, body = err.code, err.read().decode("utf-8", "replace")
+    except (urllib.error.URLError, OSError) as err:
+        status, body = None, str(err).replace(secret, "***")
+    return status, body, dt.datetime.now(dt.timezone.utc)
+
+
 class LogReplayTransport(Transport):
     """Answers requests from a recorded fetch log of one run, by a join.
 
