@@ -2,8 +2,8 @@
 
 Texts are cut into words and runs of punctuation. Single tokens and pairs of
 neighbouring tokens are hashed into a fixed number of slots, a pair of equal
-tokens into one slot of its own, so that babbling repetition is a feature
-whatever the word. Weights are learned by follow-the-regularised-leader updates
+tokens, or of a token and one seen just before, into one slot of its own, so that
+babbling repetition is a feature whatever the word. Weights are learned by follow-the-regularised-leader updates
 over a bounded sample of labelled rows; a score is one sparse dot product over
 the whole text.
 """
@@ -36,7 +36,9 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     spread = single * np.uint64(0xD6E8FEB86659FD93)
     slots = np.concatenate([spread, mixed]) >> np.uint64(64 - SLOT_BITS)
     slots = np.maximum(slots.astype(np.int64), _RESERVED)
-    slots[len(tokens):][single[:-1] == single[1:]] = SAME_AGAIN
+    again = single[:-1] == single[1:]
+    again[1:] |= single[:-2] == single[2:]     # the same word after a comma or full stop
+    slots[len(tokens):][again] = SAME_AGAIN
     distinct, counts = np.unique(slots, return_counts=True)
     return np.append(distinct, BIAS), np.append(np.sqrt(counts / len(slots)), 1.0)
 
@@ -44,7 +46,7 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class FollowTheRegularisedLeader:
     """Per-slot adaptive online learning with L1 and L2 penalties."""
 
-    def __init__(self, rate: float = 0.3, smoothing: float = 1.0, l1: float = 0.05, l2: float = 0.01):
+    def __init__(self, rate: float = 2.0, smoothing: float = 1.0, l1: float = 0.2, l2: float = 0.0):
         self.rate, self.smoothing, self.l1, self.l2 = rate, smoothing, l1, l2
         self.pull = np.zeros(1 << SLOT_BITS)
         self.squares = np.zeros(1 << SLOT_BITS)
@@ -86,7 +88,7 @@ class QualityModel:
 
 
 def train(documents: DataFrame, labels: DataFrame, max_rows: int = 24_000, learners: int = 6,
-          epochs: int = 3) -> QualityModel:
+          epochs: int = 4) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
     Labels that are null or neither 0 nor 1 are left out. At most ``max_rows``
