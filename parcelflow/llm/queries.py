@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontaminate, line_dedup, mixing, quality, simhash
+from parcelflow.llm import (chat_format, decontaminate, exact_dedup, line_dedup, mixing, quality,
+                            secret_scan, simhash)
 from parcelflow.llm.tables import read_texts
 
 GOOD_QUALITY = 0.7
@@ -50,3 +51,38 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of sources weighted 5, 2, 1 takes."""
     return mixing.mix(read_texts(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with equal texts but for white space, and which of them stays."""
+    return exact_dedup.exact_duplicates(read_texts(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random-looking strings in every document."""
+    documents = read_texts(spark, data_dir, "documents")
+    model = secret_scan.train(secret_scan.labelled_samples(documents))
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter(spans, lambda s: s["kind"] != secret_scan.RANDOM)
+    return (documents.select("doc_id", secret_scan.find_secrets(F.col("text"), model).alias("spans"))
+            .select("doc_id", count(secret_scan.ASSIGN), count(secret_scan.ACCESS), count(secret_scan.HEX),
+                    F.sha2(listed(known), 256).alias("base_sha256"), listed(spans).alias("spans")))
+
+
+def read_back(turns: DataFrame) -> DataFrame:
+    """Format conversations and report what their formatted texts say."""
+    said = chat_format.read_turns(F.col("formatted"))
+    lines = F.array_join(F.transform(said, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (chat_format.format_conversations(turns)
+            .withColumn("learned", chat_format.loss_text(F.col("formatted"), F.col("loss_spans")))
+            .select("conv_id", F.size(said).cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                    F.length("learned").cast("long").alias("loss_chars"),
+                    F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
