@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import (chat_format, decontaminate, exact_dedup, line_dedup, mixing, quality,
-                            secret_scan, simhash)
+from parcelflow.llm import (chat_format, decontaminate, exact_dedup, language_model, line_dedup,
+                            mixing, quality, secret_scan, simhash)
 from parcelflow.llm.tables import read_texts
 
 GOOD_QUALITY = 0.7
@@ -86,3 +86,10 @@ def read_back(turns: DataFrame) -> DataFrame:
                     F.length("learned").cast("long").alias("loss_chars"),
                     F.sha2("learned", 256).alias("loss_sha256"),
                     F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them."""
+    documents = read_texts(spark, data_dir, "documents")
+    scores = language_model.score_texts(documents, ~_held_out(7))
+    return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
