@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import (chat_format, decontaminate, exact_dedup, language_model, line_dedup,
-                            mixing, quality, secret_scan, simhash)
+                            mixing, quality, secret_scan, simhash, substring_dedup)
 from parcelflow.llm.tables import read_texts
 
 GOOD_QUALITY = 0.7
@@ -93,3 +93,10 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_texts(spark, data_dir, "documents")
     scores = language_model.score_texts(documents, ~_held_out(7))
     return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses as parts of repeated strings of 200 bytes."""
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
+    return (substring_dedup.drop_repeated_strings(documents)
+            .select("doc_id", *substring_dedup.ADDED, F.sha2("kept", 256).alias("kept_sha256")))
