@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.tables import saved
 
-RANGE_ROWS = 20_000       # documents in a range of keys, about
+RANGE_ROWS = 1_000        # documents in a range of keys, about
 WORD = r"[^\x20\x09-\x0D]+"
 
 
