@@ -60,11 +60,18 @@ class TrieLevel:
         self._pointers = _mapped(np.packbits(pointers))
         self._size = len(pointers)
         self._children = _mapped(keys.astype(np.uint32))
+        self._first_child = np.zeros(0, np.int32)
+
+    def _directory(self) -> np.ndarray:
+        """Place of each parent's first child, read from the pointers at the first query."""
+        if not len(self._first_child):
+            ends = np.flatnonzero(np.unpackbits(self._pointers, count=self._size) == 0)
+            self._first_child = np.r_[0, ends - np.arange(len(ends))].astype(np.int32)
+        return self._first_child
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Place of each key in the level, or -1."""
-        ends = np.flatnonzero(np.unpackbits(self._pointers, count=self._size) == 0)
-        first_child = np.r_[0, ends - np.arange(len(ends))]
+        first_child = self._directory()
         parents, codes = (keys >> CHILD_BITS).astype(np.int64), keys.astype(np.uint32)
         low, high = first_child[parents], first_child[parents + 1]
         last = high.copy()
@@ -124,11 +131,12 @@ class Block:
         self.before[:1] = np.searchsorted(self.words, END)
         parent = self.words[self.before] >> np.uint64(64 - PARENT_BITS)
         child = self.words[self.tokens]
-        mixed = (self.words[self.before] ^ (child << np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-        key = (parent << np.uint64(CHILD_BITS)) | (child & np.uint64((1 << CHILD_BITS) - 1))
+        pairs = (parent << np.uint64(CHILD_BITS)) | (child & np.uint64((1 << CHILD_BITS) - 1))
+        del parent, child
         # Followers of a frequent word are spread over all owners.
-        owned = ((mixed >> np.uint64(64 - owner_bits)) << np.uint64(KEY_BITS)) | key
-        self.pairs, self.pair_of = np.unique(owned, return_inverse=True)
+        pairs |= ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - owner_bits)) << np.uint64(KEY_BITS)
+        self.pairs, pair_of = np.unique(pairs, return_inverse=True)
+        self.pair_of = pair_of.astype(np.uint32)
         self.owned_words = self.words >> np.uint64(64 - KEY_BITS - owner_bits)
 
     def counts(self, places: np.ndarray, n: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from parcelflow.sources.tables import read_table
 
 # Texts vary from nothing to megabytes, so batches handed to Python are bounded
 # by bytes as well as by rows.
-BATCH_BYTES = str(16 * 1024 * 1024)
+BATCH_BYTES = str(8 * 1024 * 1024)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
