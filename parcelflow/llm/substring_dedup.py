@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +37,36 @@ _INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(SEGMENT + 4096, pow(_STEP, -1
 _PLACE = np.uint64((1 << 20) - 1)
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all strings of ``length`` bytes in a text.
+class Anchors:
+    """Anchors of all strings of ``length`` bytes in some texts.
 
-    Returns hash and place of each anchor, and the first start and the number of
-    the strings it belongs to. A string's anchor depends on its bytes alone.
+    Per anchor: its hash ``codes``, the number of its text ``texts``, the first
+    start ``firsts`` and the number ``counts`` of the strings it belongs to, and how
+    far behind the first start it lies, ``before``. A string's anchor depends on its
+    bytes alone.
     """
-    found = [_segment_anchors(np.frombuffer(text, np.uint8, min(SEGMENT + length - 1, len(text) - start), start),
-                              length, start)
-             for start in range(0, max(1, len(text) - length + 1), SEGMENT) if len(text) - start >= length]
-    if not found:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-    return tuple(np.concatenate(part) for part in zip(*found))
-
 
-def _segment_anchors(data: np.ndarray, length: int, offset: int):
+    def __init__(self, texts: list[bytes], length: int):
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        inside = np.ones(len(data), bool)      # strings that don't run into the next text
+        for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            inside[max(start, end - length + 1):end] = False
+        parts = [_segment_anchors(data[start:start + SEGMENT + length - 1], inside[start:], length, start)
+                 for start in range(0, len(data) - length + 1, SEGMENT)]
+        self.codes, places, firsts, self.counts = (
+            (np.concatenate(part) for part in zip(*parts)) if parts
+            else (np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))))
+        self.texts = np.searchsorted(ends, firsts, "right")
+        self.before = places - firsts
+        self.firsts = firsts - np.r_[0, ends][self.texts]
+
+    def keep(self, chosen: np.ndarray) -> None:
+        for name, values in vars(self).items():
+            setattr(self, name, values[chosen])
+
+
+def _segment_anchors(data: np.ndarray, inside: np.ndarray, length: int, offset: int):
     sums = np.r_[np.uint64(0), np.cumsum(_CODES[data] * _POWERS[:len(data)])]
     pieces = (sums[PIECE:] - sums[:-PIECE]) * _INVERSES[:len(data) - PIECE + 1]
     pieces ^= pieces >> np.uint64(32)
@@ -64,45 +80,43 @@ def _segment_anchors(data: np.ndarray, length: int, offset: int):
         reach *= 2
     if reach < width:
         least = np.minimum(least[:reach - width], least[width - reach:])
-    places = (least & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    places, inside = (least & _PLACE).astype(np.int64), inside[:len(least)]
+    first = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]) | (inside[1:] != inside[:-1])])
+    counts = np.diff(np.r_[first, len(places)])
+    first, counts = first[inside[first]], counts[inside[first]]
     at = places[first]
-    return pieces[at], at + offset, first + offset, np.diff(np.r_[first, len(places)])
+    # Anchors have the smallest hashes; spread them again for those who deal them out.
+    codes = pieces[at] * np.uint64(_STEP)
+    return codes ^ (codes >> np.uint64(32)), at + offset, first + offset, counts
 
 
-def _anchor_hashes(texts: DataFrame, length: int) -> DataFrame:
+def _anchored(texts: DataFrame, length: int, write, schema: str, chosen: RepeatFilter | None = None) -> DataFrame:
+    """Apply ``write`` (rows, texts, anchors) to parts of ``texts`` (row, text)."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                found = [anchors(t.encode(), length)[0] for t in batch.column(0).slice(start, 256).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["hash"])
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
+                data = [t.encode() for t in part.column(1).to_pylist()]
+                found = Anchors(data, length)
+                if chosen:
+                    found.keep(chosen(found.codes))
+                rows = part.column(0).to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in write(rows, data, found)], names)
 
-    return texts.select("text").mapInArrow(read, "hash long")
+    return texts.select("row", "text").mapInArrow(read, schema)
 
 
-def _surroundings(texts: DataFrame, repeated: RepeatFilter, length: int) -> DataFrame:
-    """(row, first, anchor, before, around): the bytes of all strings of each suspected anchor."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rows, firsts, hashes, befores, arounds = [], [], [], [], []
-                for row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    text = text.encode()
-                    code, at, first, count = anchors(text, length)
-                    kept = repeated(code)
-                    at, first, count = at[kept], first[kept], count[kept]
-                    rows += [row] * len(at)
-                    firsts.append(first)
-                    hashes.append(code[kept].view(np.int64))
-                    befores.append(at - first)
-                    arounds += [text[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int64()), *(pa.array(np.concatenate(x)) for x in (firsts, hashes, befores)),
-                     pa.array(arounds, pa.binary())], ["row", "first", "anchor", "before", "around"])
-
-    return texts.select("row", "text").mapInArrow(
-        read, "row long, first long, anchor long, before long, around binary")
+def _around(data: list[bytes], found: Anchors, length: int) -> list[bytes]:
+    """The bytes of all strings of each anchor."""
+    ends = found.firsts + found.counts + length - 1
+    return [data[t][a:b] for t, a, b in zip(found.texts.tolist(), found.firsts.tolist(), ends.tolist())]
+
+
+def _keys(around: list[bytes], found: Anchors) -> np.ndarray:
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, around), np.uint64, len(around))
+    return (codes + found.before.astype(np.uint64) * np.uint64(_STEP)).view(np.int64)
 
 
 def repeated_starts(group: np.ndarray, before: np.ndarray, texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -141,11 +155,16 @@ def repeated_starts(group: np.ndarray, before: np.ndarray, texts: list[bytes], l
 
 def _compare(length: int):
     def finish(table: pa.Table) -> pa.RecordBatch:
-        anchor, before, copies = (table.column(c).to_numpy() for c in ("anchor", "before", "copies"))
-        marks = repeated_starts(anchor, before, table.column("around").to_pylist(), length)
-        marks = [np.packbits(m | (c > 1)).tobytes() if c > 1 or m.any() else None for m, c in zip(marks, copies)]
-        return pa.RecordBatch.from_arrays([table.column("key").combine_chunks(), table.column("check").combine_chunks(),
-                                           pa.array(marks, pa.binary())], ["key", "check", "marks"])
+        """Marks of surroundings that occur once but share strings with others of their anchor."""
+        anchor, copies = table.column("anchor").to_numpy(), table.column("copies").to_numpy()
+        alone = np.r_[True, anchor[1:] != anchor[:-1]] & np.r_[anchor[1:] != anchor[:-1], True]
+        table, copies = table.filter(~alone), copies[~alone]
+        marks = repeated_starts(table.column("anchor").to_numpy(), table.column("before").to_numpy(),
+                                table.column("around").to_pylist(), length) if len(table) else []
+        kept = [i for i, m in enumerate(marks) if copies[i] == 1 and m.any()]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(table.column(c).to_numpy()[kept]) for c in ("anchor", "key")),
+             pa.array([np.packbits(marks[i]).tobytes() for i in kept], pa.binary())], ["anchor", "key", "marks"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -172,10 +191,14 @@ def _strip(text: str | None, found: list | None, length: int) -> tuple[bytes, in
     if not found:
         return data, len(data), 0, 0
     edges = np.zeros(len(data) + 1, np.int64)
-    for first, marks in found:
-        starts = first + np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8)))
-        edges[starts] += 1
-        edges[starts + length] -= 1
+    for first, count, marks in found:
+        if marks is None:       # all of its strings are repeated
+            edges[first] += 1
+            edges[first + count + length - 1] -= 1
+        else:
+            starts = first + np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8)))
+            edges[starts] += 1
+            edges[starts + length] -= 1
     removed = np.cumsum(edges[:-1]) > 0
     spans = int(np.count_nonzero(removed[1:] & ~removed[:-1]) + removed[0])
     return np.frombuffer(data, np.uint8)[~removed].tobytes(), len(data), int(removed.sum()), spans
@@ -197,21 +220,31 @@ def drop_repeated_strings(documents: DataFrame, length: int = 200) -> DataFrame:
     # Rows with the same id and text lose the same bytes, so they may share a key.
     keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.where(F.octet_length("text") >= length).select(F.col("_row").alias("row"), "text")
-    suspects = (_surroundings(texts, repeat_filter(_anchor_hashes(texts, length)), length)
-                .select("row", "first", "anchor", "before", "around",
-                        F.xxhash64("around", "anchor", "before").alias("key"),
-                        F.xxhash64("before", "around", F.lit(1)).alias("check")))
-    suspects = saved(suspects, "repeated-surroundings")
-    distinct = (suspects.groupBy("anchor", "before", "around", "key", "check")
-                .agg(F.count(F.lit(1)).alias("copies")).repartition("anchor").sortWithinPartitions("anchor"))
-    marks = (distinct.mapInArrow(_compare(length), "key long, check long, marks binary")
-             .where(F.col("marks").isNotNull()))
-    found = (suspects.select("row", "first", "key", "check").join(marks, ["key", "check"])
-             .groupBy("row").agg(F.collect_list(F.struct("first", "marks")).alias("_found")))
+    hashes = _anchored(texts, length, lambda rows, data, found: [found.codes.view(np.int64)], "hash long")
+    # Surroundings that occur twice are repeated as a whole; a hash of them is enough to tell.
+    suspects = saved(_anchored(
+        texts, length, lambda rows, data, found: [rows[found.texts], found.firsts.astype(np.int32),
+                                                  found.counts.astype(np.int32), found.codes.view(np.int64),
+                                                  _keys(_around(data, found, length), found)],
+        "row long, first int, count int, anchor long, key long", repeat_filter(hashes)), "repeated-anchors")
+    copies = saved(suspects.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("copies")), "anchor-copies")
+    # Where an anchor has different surroundings, their bytes are compared.
+    differing = _anchored(
+        texts, length, lambda rows, data, found: [found.codes.view(np.int64), found.before.astype(np.int32),
+                                                  _keys(around := _around(data, found, length), found),
+                                                  pa.array(around, pa.binary())],
+        "anchor long, before int, key long, around binary", repeat_filter(copies.select("anchor")))
+    marks = (differing.groupBy("anchor", "before", "key", "around").agg(F.count(F.lit(1)).alias("copies"))
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_compare(length), "anchor long, key long, marks binary"))
+    repeated = (copies.join(marks, ["anchor", "key"], "left")
+                .where((F.col("copies") > 1) | F.col("marks").isNotNull()).drop("copies"))
+    found = (suspects.join(repeated, ["anchor", "key"]).groupBy("row")
+             .agg(F.collect_list(F.struct("first", "count", "marks")).alias("_found")))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def strip(text: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [_strip(t, None if f is None else [(x["first"], x["marks"]) for x in f], length)
+        rows = [_strip(t, None if f is None else [(x["first"], x["count"], x["marks"]) for x in f], length)
                 for t, f in zip(text, found)]
         return pd.DataFrame(rows, columns=["kept", *ADDED])
 
