@@ -1,32 +1,17 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it has at most this many rows; beyond it the
-# join falls back to a shuffled join (with AQE's skew handling on the big side).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_lookup(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Persist a lookup, count it once and say whether it may be broadcast."""
-    lookup = lookup.persist()
-    return lookup, lookup.count() <= row_limit
-
 
 def attach_lookup(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: str,
-                  *value_columns: str, small: bool | None = None) -> DataFrame:
+                  *value_columns: str) -> DataFrame:
     """Left-join the value columns of a lookup onto ``big`` by one key.
 
-    ``small`` says whether the lookup passed its size check; when it is not
-    given, the check runs here. A lookup over the limit is joined with a
-    shuffle instead of being broadcast.
+    Spark broadcasts the lookup if its size in bytes allows, else both sides are
+    shuffled and adaptive execution splits skewed keys.
     """
-    if small is None:
-        lookup, small = sized_lookup(lookup)
     side = lookup.select(F.col(lookup_key).alias("__lookup_key"), *value_columns)
-    if small:
-        side = F.broadcast(side)
     return big.join(side, big_key == F.col("__lookup_key"), "left").drop("__lookup_key")

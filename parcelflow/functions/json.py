@@ -21,10 +21,14 @@ def parse_strict(text: Column) -> tuple[Column, Column]:
 
     The variant parser stops after the first complete value, so the text is
     wrapped as the value of one key followed by a sentinel key: trailing text
-    either breaks the parse or swallows the sentinel. Returns ``(ok, root)``.
+    either breaks the parse or swallows the sentinel. Text that continues the
+    object with further keys is caught by wrapping it in an array as well, where
+    keys can't stand. Returns ``(ok, root)``.
     """
     wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":0}')))
-    ok = wrapped.isNotNull() & F.try_variant_get(wrapped, "$.end", "int").isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    ok = (F.try_variant_get(wrapped, "$.end", "int").isNotNull()
+          & F.try_variant_get(listed, "$[1]", "int").isNotNull())
     root = F.when(ok, F.try_variant_get(wrapped, "$.v", "variant"))
     return ok, root
 

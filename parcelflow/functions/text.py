@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelflow.functions.joins import attach_lookup, sized_lookup
+from parcelflow.functions.joins import attach_lookup
 
 
 def fold_name(text: str | None) -> str | None:
@@ -79,8 +79,6 @@ def with_folded_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         values = part if values is None else values.unionByName(part)
     lookup = (values.where(F.col("raw").isNotNull()).distinct()
               .select("raw", fold_name_udf("raw").alias("folded")))
-    lookup, small = sized_lookup(lookup)
     for column, out in columns.items():
-        df = attach_lookup(df, lookup.withColumnRenamed("folded", out), F.col(column), "raw", out,
-                           small=small)
+        df = attach_lookup(df, lookup.withColumnRenamed("folded", out), F.col(column), "raw", out)
     return df

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.joins import sized_lookup
 from parcelflow.functions.stats import grouped_median, grouped_quantiles
 from parcelflow.operators.current import (CURRENT_ROWS_SQL, TRANSACTIONS_SQL, current_rows,
                                           current_rows_with_land,
@@ -187,10 +186,6 @@ def price_anomaly_flags(mutations: DataFrame, classes: DataFrame, min_sales: int
              .where(F.col("n") >= min_sales)
              .select(F.col("commune_key").alias("_ck"), F.col("typologie").alias("_ty"),
                      "q1", "q3"))
-    # One row per (commune, kind) group: broadcast after a size check, so the
-    # hot commune's transactions never meet in one join task.
-    quart, small = sized_lookup(quart)
-    quart = F.broadcast(quart) if small else quart
     joined = tx.join(quart, tx["commune_key"].eqNullSafe(quart["_ck"])
                      & tx["typologie"].eqNullSafe(quart["_ty"]))
     iqr = F.col("q3") - F.col("q1")

@@ -9,7 +9,7 @@ from parcelflow.functions import json as J
 from parcelflow.operators.flatten import saved_answers
 
 
-def field_nodes(answers: DataFrame, max_depth: int = 64) -> DataFrame:
+def field_nodes(answers: DataFrame) -> DataFrame:
     """Every node below the root of each parseable answer: (_answer, path, node).
 
     Paths join object keys with '.' and mark array elements with '[]'. The
@@ -20,7 +20,7 @@ def field_nodes(answers: DataFrame, max_depth: int = 64) -> DataFrame:
     ok, root = J.parse_strict(F.col("body"))
     level = answers.where(ok).select("_answer", F.lit("").alias("path"), root.alias("node"))
     levels = []
-    for _ in range(max_depth):
+    while True:
         obj = F.try_variant_get(F.col("node"), "$", "map<string,variant>")
         arr = J.as_array(F.col("node"), "$")
         prefix = F.when(F.col("path") == "", F.lit("")).otherwise(F.concat(F.col("path"), F.lit(".")))
@@ -33,12 +33,11 @@ def field_nodes(answers: DataFrame, max_depth: int = 64) -> DataFrame:
                .select("_answer", F.explode(children).alias("c")).select("_answer", "c.path", "c.node"))
         nxt = nxt.persist()
         if nxt.isEmpty():
-            nxt.unpersist()
             break
         levels.append(nxt)
         level = nxt
-    out = levels[0]
-    for more in levels[1:]:
+    out = nxt
+    for more in levels:
         out = out.unionByName(more)
     return out
 

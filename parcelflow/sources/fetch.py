@@ -10,6 +10,7 @@ source runs again on every action and would spend quota twice.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import urllib.error
 import urllib.parse
@@ -71,12 +72,12 @@ class HttpTransport(Transport):
 
         def send(batches):
             for pdf in batches:
-                answers = [post_geometry(url, headers, g, timeout, secret) for g in pdf["geometry"]]
-                yield pd.DataFrame({"zone_id": pdf["zone_id"], "tile_path": pdf["tile_path"],
-                                    "attempt": pdf["attempt"],
-                                    "status": pd.array([a[0] for a in answers], dtype="Int32"),
-                                    "body": [a[1] for a in answers],
-                                    "received_at": [a[2] for a in answers]})
+                for request in pdf.itertuples():
+                    # Bodies are large: hand each answer on before sending the next request.
+                    status, body, received_at = post_geometry(url, headers, request.geometry, timeout, secret)
+                    yield pd.DataFrame({"zone_id": [request.zone_id], "tile_path": [request.tile_path],
+                                        "attempt": [request.attempt], "status": pd.array([status], dtype="Int32"),
+                                        "body": [body], "received_at": [received_at]})
 
         spread = requests.repartition(self.max_in_flight)
         return spread.mapInPandas(send, ANSWER_SCHEMA)
@@ -86,8 +87,8 @@ def post_geometry(url: str, headers: dict, geometry: str, timeout: float, secret
                   opener=urllib.request.urlopen) -> tuple:
     """POST ``{"geojson": geometry}``; returns (status, body, received_at).
 
-    HTTP errors keep their status and body; a network error has no status
-    and its text as body, with the key removed.
+    HTTP errors keep their status and body; a network error or an answer that
+    was cut off has no status and the error's text as body, with the key removed.
     """
     payload = json.dumps({"geojson": json.loads(geometry)}).encode()
     req = urllib.request.Request(url, data=payload, headers=headers, method="POST")
@@ -96,7 +97,7 @@ def post_geometry(url: str, headers: dict, geometry: str, timeout: float, secret
             status, body = resp.status, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         status, body = err.code, err.read().decode("utf-8", "replace")
-    except (urllib.error.URLError, OSError) as err:
+    except (urllib.error.URLError, http.client.HTTPException, OSError) as err:
         status, body = None, str(err).replace(secret, "***")
     return status, body, dt.datetime.now(dt.timezone.utc)
 

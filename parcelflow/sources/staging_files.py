@@ -27,6 +27,8 @@ STAGED_CLASSES_FILE_SCHEMA = "idg bigint, libelle string, surface double"
 def list_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     """(prefix, batch, path) of the ``<prefix>_<batch>.parquet`` entries directly in ``folder``.
 
+    ``<prefix>.parquet``, as exports are named, is the batch with an empty name.
+
     Single files and Spark-written folders both count; names starting with
     '_' or '.' are skipped.
     """
@@ -36,7 +38,7 @@ def list_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     rel = F.regexp_replace("path", r"^.*?" + _escape(base.split(":", 1)[-1]) + "/", "")
     top = F.split(rel, "/").getItem(0)
     named = entries.select(top.alias("entry"))
-    pattern = r"^(mutations|classes)_(.+)\.parquet$"
+    pattern = r"^(mutations|classes)(?:_(.+))?\.parquet$"
     return (named.where(F.col("entry").rlike(pattern)).distinct()
             .select(F.regexp_extract("entry", pattern, 1).alias("prefix"),
                     F.regexp_extract("entry", pattern, 2).alias("batch"),

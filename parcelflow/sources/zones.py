@@ -8,6 +8,8 @@ the rest of the folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,12 @@ def read_zone_folder(spark: SparkSession, folder: str) -> DataFrame:
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("value").alias("content")))
-    parent = F.regexp_extract("_path", r"^(.*)/[^/]*$", 1)
-    return files.where(parent.endswith(base.split(":", 1)[-1])).drop("_path")
+    # File paths are URIs, so compare them with the folder's own URI.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = re.sub(r"^file:/+", "file:/", system.makeQualified(path).toUri().toString())
+    parent = F.regexp_extract(F.regexp_replace("_path", "^file:/+", "file:/"), r"^(.*)/[^/]*$", 1)
+    return files.where(parent == uri).drop("_path")
 
 
 def _features(zone_files: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
 """The fetch log read as a stream: hourly outcome counts and continuous flattening.
 
 Answers arrive in arrival order, some of them up to three days late, and a few
-are logged twice. Event time is ``received_at``; a watermark of four days
-bounds both the deduplication state and the window state, so state is
-dropped once it can no longer change.
+are logged twice. The hourly counts use ``received_at`` as event time, with a
+watermark of four days that bounds their state. Flattening has no watermark, so
+that a run delivered long after newer ones is staged like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import flatten
 from parcelflow.operators.tiles import outcome
-from parcelflow.session import stream_reader
+from parcelflow.session import exists, stream_reader
 
 LATENESS = "4 days"
 LOG_SCHEMA = ("zone_id string, tile_path string, attempt int, status int, body string, "
@@ -24,6 +24,11 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return stream_reader(spark, path, LOG_SCHEMA, files_per_batch).load()
 
 
+def _row_digest(log: DataFrame) -> Column:
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in log.columns]
+    return F.sha2(F.concat_ws("\u0001", *cols), 256)
+
+
 def distinct_log_rows(log: DataFrame) -> DataFrame:
     """Identical log rows once, even when they arrive in different micro-batches.
 
@@ -31,9 +36,7 @@ def distinct_log_rows(log: DataFrame) -> DataFrame:
     (answer bodies run to hundreds of kilobytes), and is dropped four days of
     event time after the row.
     """
-    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in log.columns]
-    digest = F.sha2(F.concat_ws("\u0001", *cols), 256)
-    return (log.withColumn("_row", digest).withWatermark("received_at", LATENESS)
+    return (log.withColumn("_row", _row_digest(log)).withWatermark("received_at", LATENESS)
             .dropDuplicatesWithinWatermark(["_row", "received_at"]).drop("_row"))
 
 
@@ -87,21 +90,31 @@ def run_flatten_stream(spark: SparkSession, log_path: str, out_dir: str,
 
     Progress lives in the checkpoint, so a restart resumes after the last
     committed micro-batch; a re-run micro-batch overwrites its own output.
+    Answers count however late they arrive: rows logged twice are told by a table
+    of the digests staged so far, of the same runs, not by a bounded state.
     ``max_batches`` stops the stream early (a deliberate stop, for restarts).
     """
     base = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        walk = flatten.Walk(batch)
+        rows = batch.withColumn("_row", _row_digest(batch)).dropDuplicates(["_row"])
+        if exists(spark, f"{base}/seen"):
+            earlier = (spark.read.schema("run_id bigint, _row string, batch_id bigint").parquet(f"{base}/seen")
+                       .where(F.col("batch_id") < batch_id))
+            rows = rows.join(earlier, (rows["_row"] == earlier["_row"])
+                             & rows["run_id"].eqNullSafe(earlier["run_id"]), "left_anti")
+        rows = rows.persist()
+        (rows.select("run_id", "_row").write.mode("overwrite").parquet(f"{base}/seen/batch_id={batch_id}"))
+        walk = flatten.Walk(rows.drop("_row"))
         (walk.staged_parcels().select(*STAGED_COLUMNS).write.mode("overwrite")
          .parquet(f"{base}/staged/batch_id={batch_id}"))
         stops = walk.stops().select(*flatten.RESPONSE_KEY, F.lit("truncate").alias("stage"),
                                     "path", "field")
         (stops.unionByName(walk.date_rejects().drop("_answer")).write.mode("overwrite")
          .parquet(f"{base}/rejects/batch_id={batch_id}"))
+        rows.unpersist()
 
-    rows = distinct_log_rows(read_log_stream(spark, log_path, files_per_batch))
-    writer = (rows.writeStream.foreachBatch(write)
+    writer = (read_log_stream(spark, log_path, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{base}/checkpoint"))
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()

@@ -93,3 +93,13 @@ def test_full_run_publishes_and_reports(spark, sf_small, scratch_dir):
     assert staged.count() == spark.table("mutations").count() + staged.groupBy(
         "idmutation", "idpar", "datemut").count().where("count > 1").agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
+
+
+def test_second_run_in_a_folder_returns_no_stale_tiles(spark, scratch_dir):
+    halves = [(0, "", 1, 403, TOO_LARGE), (0, "0", 1, 200, OK_BODY), (0, "1", 1, 200, OK_BODY)]
+    from parcelflow.sources.zones import scan_zones
+
+    zones = scan_zones(_zones(spark, 1))[0]
+    for answers, paths in ((halves, {"", "0", "1"}), ([(0, "", 1, 200, OK_BODY)], {""})):
+        responses, _ = extract.adaptive_tiling(spark, zones, _script(spark, answers), scratch_dir, 0, retry_wait_s=0)
+        assert {r["tile_path"] for r in responses.collect()} == paths

@@ -1,3 +1,4 @@
+import http.client
 import io
 import json
 import urllib.error
@@ -56,3 +57,10 @@ def test_http_and_network_errors():
         403, '{"message":"Surface 12 km2 du GeoJSON trop grande"}')
     status, body, _ = post_geometry("https://x/secret-key/e", {}, GEOMETRY, 5, "secret-key", fail)
     assert status is None and "secret-key" not in body and "connection reset" in body
+
+
+def test_cut_off_answer_is_a_network_error():
+    def cut(req, timeout):
+        raise http.client.IncompleteRead(b"{")
+
+    assert post_geometry("https://x/k/e", {}, GEOMETRY, 5, "k", cut)[0] is None

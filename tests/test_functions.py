@@ -65,3 +65,13 @@ def test_jobs_apply_their_session_settings(spark, sf_small):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     jobs.record_validate(spark, sf_small)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
+def test_strict_json_refuses_text_after_the_root(spark):
+    # Made-up bodies; the last three go on after a complete value.
+    bodies = ['{"features":[]}', ' [1] ', '{"features":[]},"x":1', '{"features":[]},"v":{}', '{"a":1}] ,0]']
+    from parcelflow.functions.json import parse_strict
+
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in rows.select(F.coalesce(parse_strict(F.col("body"))[0], F.lit(False))).collect()] == [
+        True, True, False, False, False]

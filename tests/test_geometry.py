@@ -185,7 +185,7 @@ def test_zone_scan_rejects_give_reasons(spark, data_root):
 def test_zone_folder_reads_top_level_files_only(spark, scratch_dir):
     import os
     from parcelflow.sources.zones import read_zone_folder, scan_zones
-    folder = os.path.join(scratch_dir, "zones")
+    folder = os.path.join(scratch_dir, "zones with spaces")
     os.makedirs(os.path.join(folder, "old"))
     poly = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
     # Made-up zone folder: two GeoJSON files with odd extensions, a note, a subfolder and a hidden file.

@@ -40,6 +40,17 @@ def test_flatten_stream_survives_restarts(spark, sf_mid, log_parts, scratch_dir)
     assert len(os.listdir(os.path.join(out, "staged"))) >= 2
 
 
+def test_flatten_stream_keeps_runs_delivered_newest_first(spark, sf_mid, tmp_path_factory, scratch_dir):
+    folder = str(tmp_path_factory.mktemp("late") / "parts")
+    _split(os.path.join(sf_mid, "tile_responses.parquet"), folder, 3, order="run_id DESC, file_row_number")
+    out = os.path.join(scratch_dir, "late")
+    fetch_log.run_flatten_stream(spark, folder, out, files_per_batch=1, max_batches=1)
+    got = fetch_log.run_flatten_stream(spark, folder, out, files_per_batch=1)
+    cols = list(fetch_log.STAGED_COLUMNS)
+    want = Counter(tuple(r) for r in jobs.flatten_responses_to_staging(spark, sf_mid).select(*cols).collect())
+    assert Counter(tuple(r) for r in got.collect()) == want
+
+
 def test_hourly_outcomes_count_each_row_once(spark, sf_mid, log_parts, scratch_dir):
     got = fetch_log.run_hourly_outcomes(spark, log_parts, os.path.join(scratch_dir, "o"),
                                         files_per_batch=1)
