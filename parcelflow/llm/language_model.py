@@ -88,7 +88,7 @@ class TrieLevel:
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """Counts in a byte: exact up to 64, then in steps of a twelfth of their size."""
+    """Counts in a byte: exact up to 64, then in steps of 9 percent."""
     large = 64 + np.round(8 * np.log2(np.maximum(counts, 64) / 64))
     return np.where(counts <= 64, counts, np.minimum(large, 255)).astype(np.uint8)
 
