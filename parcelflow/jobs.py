@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, names,
-                                  models, profile, quality, resales, tiles)
+from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, markets,
+                                  models, names, passes, profile, quality, resales, tiles)
 from parcelflow.plans import consolidate, extract, pipeline
 from parcelflow.session import configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.fetch import LogReplayTransport
 from parcelflow.sources.zones import scan_zones
-from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_RESPONSES,
+from parcelflow.sources.tables import (STAGED_CLASSES, STAGED_MUTATIONS, TILE_REQUESTS, TILE_RESPONSES,
                                        ZONE_FILES, read_table, table_path)
 from parcelflow.streaming import fetch_log
 from parcelflow.streaming import staging as staging_stream
@@ -485,3 +485,36 @@ def zone_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return resales.repeat_sales_index(*_staged(spark, data_dir))
+
+
+def parcel_price_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.parcel_price_allocation(*_staged(spark, data_dir))
+
+
+def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_cube(*_staged(spark, data_dir))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.comparable_sales(*_staged(spark, data_dir))
+
+
+def postcode_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all current rows with repaired postcodes; return those that needed a repair."""
+    path = out_dir or scratch_path(spark, "postcodes")
+    markets.with_repaired_postcodes(_mutations(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return (spark.read.parquet(path).where(F.col("source") != "kept")
+            .select("idmutation", "idpar", "datemut", "codepostal", "repaired", "source"))
+
+
+def tile_answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passes.tile_answer_history(_responses(spark, data_dir), _read(spark, data_dir, TILE_REQUESTS))
+
+
+def next_run_tile_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the next run's first requests with their polygons; return the plan without them."""
+    path = out_dir or scratch_path(spark, "tile_plan")
+    plan = passes.next_run_tile_plan(_zone_files(spark, data_dir), _responses(spark, data_dir),
+                                     _read(spark, data_dir, TILE_REQUESTS))
+    plan.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("zone_id", "tile_path", "origin")

@@ -49,12 +49,15 @@ def classified_answers(responses: DataFrame) -> DataFrame:
     return response_classify(responses).select(*TILE, "attempt", "status", "outcome", "surface_km2")
 
 
+def latest_answer() -> Column:
+    """The greatest row by attempt, time, status and body (NULL lowest), with its outcome."""
+    return F.max(F.struct("attempt", "received_at", "status", "body", "outcome"))
+
+
 def final_answers(responses: DataFrame) -> DataFrame:
-    """Per tile, its answer: the row with the highest attempt (then the latest)."""
+    """Per tile, its answer: the row with the highest attempt, then the latest."""
     classified = response_classify(responses)
-    last = F.max_by(F.struct("attempt", "status", "outcome", "received_at", "body"),
-                    F.struct("attempt", "received_at"))
-    return (classified.groupBy(*TILE).agg(last.alias("_a"))
+    return (classified.groupBy(*TILE).agg(latest_answer().alias("_a"))
             .select(*TILE, "_a.attempt", "_a.status", "_a.outcome", "_a.received_at", "_a.body"))
 
 
@@ -75,7 +78,7 @@ def split_depth_stats(responses: DataFrame) -> DataFrame:
     """Per run and zone: tiles, depth of bisection, split tiles, answered leaves, time span."""
     rows = response_classify(responses)
     per_tile = rows.groupBy(*TILE).agg(
-        F.max_by("outcome", F.struct("attempt", "received_at")).alias("answer"),
+        latest_answer()["outcome"].alias("answer"),
         F.max(F.col("status") == 200).alias("has_ok"),
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
     return per_tile.groupBy("run_id", "zone_id").agg(
@@ -128,28 +131,28 @@ def empty_zone_report(responses: DataFrame) -> DataFrame:
                       (F.coalesce("parcel_rows", F.lit(0)) == 0).alias("empty"))
 
 
-_CLASSIFIED_SQL = """
+CLASSIFIED_SQL = """
 WITH d AS (SELECT DISTINCT * FROM tile_responses),
 c AS (SELECT *, CASE WHEN status = 200 THEN 'success' WHEN status IN (402, 501) THEN 'retry'
              WHEN status = 403 AND regexp_full_match(body,
                '\\s*\\{\\s*"message"\\s*:\\s*"\\s*Surface\\s+.*\\s+du\\s+GeoJSON\\s+trop\\s+grande\\s*"\\s*\\}\\s*', 's')
              THEN 'split' ELSE 'drop' END AS outcome FROM d),
 last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY run_id, zone_id, tile_path
-                                                    ORDER BY attempt DESC, received_at DESC) = 1)"""
+  ORDER BY attempt DESC NULLS LAST, received_at DESC NULLS LAST, status DESC NULLS LAST, body DESC NULLS LAST) = 1)"""
 
-RESPONSE_CLASSIFY_SQL = "WITH" + _CLASSIFIED_SQL[len("\nWITH"):] + """
+RESPONSE_CLASSIFY_SQL = "WITH" + CLASSIFIED_SQL[len("\nWITH"):] + """
 SELECT run_id, zone_id, tile_path, attempt, status, outcome,
   CASE WHEN outcome = 'split' THEN TRY_CAST(regexp_extract(body, 'Surface\\s+([-+]?[0-9]*\\.?[0-9]+)', 1) AS DOUBLE) END AS surface_km2
 FROM c"""
 
-FETCH_OUTCOME_SUMMARY_SQL = "WITH" + _CLASSIFIED_SQL[len("\nWITH"):] + """,
+FETCH_OUTCOME_SUMMARY_SQL = "WITH" + CLASSIFIED_SQL[len("\nWITH"):] + """,
 r AS (SELECT run_id, outcome, count(*) AS requests FROM c GROUP BY ALL),
 t AS (SELECT run_id, outcome, count(*) AS tiles, count(DISTINCT zone_id) AS zones FROM last GROUP BY ALL)
 SELECT coalesce(r.run_id, t.run_id) AS run_id, coalesce(r.outcome, t.outcome) AS outcome,
        coalesce(requests, 0) AS requests, coalesce(tiles, 0) AS tiles, coalesce(zones, 0) AS zones
 FROM r FULL OUTER JOIN t ON r.run_id = t.run_id AND r.outcome = t.outcome"""
 
-SPLIT_DEPTH_STATS_SQL = "WITH" + _CLASSIFIED_SQL[len("\nWITH"):] + """,
+SPLIT_DEPTH_STATS_SQL = "WITH" + CLASSIFIED_SQL[len("\nWITH"):] + """,
 tiles AS (SELECT run_id, zone_id, tile_path, bool_or(status = 200) AS has_ok,
                  min(received_at) AS first_at, max(received_at) AS last_at FROM c GROUP BY ALL)
 SELECT t.run_id, t.zone_id, count(*) AS tiles, max(length(t.tile_path)) AS max_depth,
@@ -157,11 +160,11 @@ SELECT t.run_id, t.zone_id, count(*) AS tiles, max(length(t.tile_path)) AS max_d
        min(first_at) AS first_at, max(last_at) AS last_at
 FROM tiles t JOIN last l USING (run_id, zone_id, tile_path) GROUP BY ALL"""
 
-TILE_RETRY_QUEUE_SQL = "WITH" + _CLASSIFIED_SQL[len("\nWITH"):] + """
+TILE_RETRY_QUEUE_SQL = "WITH" + CLASSIFIED_SQL[len("\nWITH"):] + """
 SELECT run_id, zone_id, tile_path, received_at + INTERVAL 60 SECOND AS retry_at FROM last
 WHERE status IN (402, 501) AND attempt = 1"""
 
-RESUME_PENDING_TILES_SQL = "WITH" + _CLASSIFIED_SQL[len("\nWITH"):] + """,
+RESUME_PENDING_TILES_SQL = "WITH" + CLASSIFIED_SQL[len("\nWITH"):] + """,
 halves AS (SELECT run_id, zone_id, tile_path || h AS tile_path FROM last, (VALUES ('0'), ('1')) v(h)
            WHERE outcome = 'split')
 SELECT run_id, zone_id, tile_path, 2 AS next_attempt FROM last WHERE status IN (402, 501) AND attempt = 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the extraction domain, as the jobs read them.
 ZONE_FILES = "zone_files"
 TILE_RESPONSES = "tile_responses"
+TILE_REQUESTS = "tile_requests"
 STAGED_MUTATIONS = "staged_mutations"
 STAGED_CLASSES = "staged_classes"
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("zone_files", "tile_responses", "staged_mutations", "staged_classes")
+TABLES = ("zone_files", "tile_responses", "tile_requests", "staged_mutations", "staged_classes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
