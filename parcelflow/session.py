@@ -103,6 +103,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern (``*``) matches anything, through Hadoop's file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(hpath))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file (not a folder), through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.plans.consolidate import MUTATIONS_COLUMNS
-from parcelflow.session import exists
+from parcelflow.session import any_match
 
 PREFIXES = ("mutations", "classes")
 # Staged schemas: ids are 64-bit, prices and areas doubles.
@@ -38,7 +38,7 @@ def list_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     rel = F.regexp_replace("path", r"^.*?" + _escape(base.split(":", 1)[-1]) + "/", "")
     top = F.split(rel, "/").getItem(0)
     named = entries.select(top.alias("entry"))
-    pattern = r"^(mutations|classes)(?:_(.+))?\.parquet$"
+    pattern = r"^(mutations|classes)_?(.*)\.parquet$"
     return (named.where(F.col("entry").rlike(pattern)).distinct()
             .select(F.regexp_extract("entry", pattern, 1).alias("prefix"),
                     F.regexp_extract("entry", pattern, 2).alias("batch"),
@@ -64,20 +64,28 @@ def pair_batch_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return paired, missing, orphans
 
 
-def read_prefixed(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+def read_prefixed(spark: SparkSession, folder: str, prefix: str, schema: str | None = None) -> DataFrame:
     """UNION ALL of the ``<prefix>*.parquet`` entries directly inside ``folder``.
 
-    With no matching file the result is empty with the staged schema.
+    The columns are those of ``schema``, else those the files have. With no
+    matching file the result is empty with the staged schema.
     """
-    schema = STAGED_MUTATIONS_FILE_SCHEMA if prefix == "mutations" else STAGED_CLASSES_FILE_SCHEMA
-    base = folder.rstrip("/")
-    if not exists(spark, base):
-        return spark.createDataFrame([], schema)
-    paths = [r.path for r in list_batch_files(spark, base).where(F.col("prefix") == prefix)
-             .select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    staged = STAGED_MUTATIONS_FILE_SCHEMA if prefix == "mutations" else STAGED_CLASSES_FILE_SCHEMA
+    pattern = f"{folder.rstrip('/')}/{prefix}*.parquet"
+    if not any_match(spark, pattern):
+        return spark.createDataFrame([], schema or staged)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(pattern)
+
+
+def read_batches(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """The staged rows of ``read_prefixed`` with ``batch``, the batch their file is named for."""
+    staged = STAGED_MUTATIONS_FILE_SCHEMA if prefix == "mutations" else STAGED_CLASSES_FILE_SCHEMA
+    rows = read_prefixed(spark, folder, prefix, staged)
+    if not any_match(spark, f"{folder.rstrip('/')}/{prefix}*.parquet"):
+        return rows.withColumn("batch", F.lit(None).cast("string"))
+    # The entry is the last part of the path that bears the prefix; paths are URL-encoded.
+    entry = F.regexp_extract("_metadata.file_path", rf"/{prefix}_?([^/]*)\.parquet(?:/[^/]*)?$", 1)
+    return rows.withColumn("batch", F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))))
 
 
 def write_batch_files(mutations: DataFrame, classes: DataFrame, folder: str, batch: str) -> None:
