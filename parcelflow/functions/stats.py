@@ -1,20 +1,29 @@
-"""Exact grouped quantiles without gathering a group's values in memory.
+"""Exact grouped quantiles without gathering a group in memory or in one task.
 
 ``percentile``/``median`` keep every distinct value of a group in one hash map,
-which fails for a hot group (one commune can hold a tenth of all sales). Here a
-group's values are first reduced to (value, count) pairs with a map-side
-aggregate, then a window over the group computes running counts; the window is
-sort-based and spills, and the few order statistics needed are picked from it
-in the same partitioning, without another shuffle.
+which fails for a hot group (one commune can hold a tenth of all sales). Here
+equal values are counted first, then counted again by value range. The range
+counts tell which ranges hold the order statistics wanted, and only those are
+sorted, each range on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges of values per factor e: each spans about 1.6 % of a value's size.
+RANGES_PER_E = 64
+
+
+def value_range(value: Column) -> Column:
+    """The number of the range a value lies in; greater values never lie in lower ranges."""
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * RANGES_PER_E)).cast("long")
+
 
 def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       quantiles: dict[str, float], keep_if_any: str | None = None) -> DataFrame:
@@ -26,43 +35,41 @@ def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     when ``n`` is even). NULL values are ignored. Output: ``group_cols``, ``n``
     and one column per entry of ``quantiles``. With ``keep_if_any`` (a boolean
     column), only groups where some row has it true are returned.
-
-    Rows are partitioned by group once; the (value, count) reduction and the
-    running-count window both reuse that partitioning.
     """
     groups = list(group_cols)
-    rows = df.where(F.col(value_col).isNotNull()).repartition(*groups)
-    flag = [F.max(F.col(keep_if_any)).alias("_keep")] if keep_if_any else []
-    counts = rows.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"), *flag)
-    running = Window.partitionBy(*groups).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    keep = F.col(keep_if_any) if keep_if_any else F.lit(True)
+    counts = (df.where(F.col(value_col).isNotNull())
+              .select(*groups, F.col(value_col).alias("_v"), keep.alias("_keep"))
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_keep").alias("_keep"))
+              .withColumn("_range", value_range(F.col("_v"))))
+
     whole = Window.partitionBy(*groups)
-    counts = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    if keep_if_any:
-        counts = counts.withColumn("_keep", F.max("_keep").over(whole)).where("_keep")
+    upward = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (counts.groupBy(*groups, "_range").agg(F.sum("_c").alias("_c"), F.max("_keep").alias("_keep"))
+              .withColumn("_below", F.sum("_c").over(upward) - F.col("_c"))
+              .withColumn("_n", F.sum("_c").over(whole))
+              .withColumn("_keep", F.max("_keep").over(whole)).where("_keep"))
+    places = {name: F.lit(1.0) + (F.col("_n") - 1) * F.lit(q) for name, q in quantiles.items()}
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_c"))
+
+    wanted = reduce(or_, [holds(end(p)) for p in places.values() for end in (F.floor, F.ceil)])
+    ranges = ranges.where(wanted).select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+                                         F.col("_range").alias("_r"), "_below", "_n")
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)])
+    in_range = (Window.partitionBy(*groups, "_range").orderBy("_v")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (counts.join(ranges, same & (F.col("_range") == F.col("_r")))
+            .withColumn("_below", F.col("_below") + F.sum("_c").over(in_range) - F.col("_c"))
+            .where(wanted))
     picks = []
-    selectors = []
-    for name, q in quantiles.items():
-        pos = F.lit(1.0) + (F.col("_n") - 1) * F.lit(q)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        frac = pos - lo
-        covers_lo = (F.col("_cum") - F.col("_c") < lo) & (lo <= F.col("_cum"))
-        covers_hi = (F.col("_cum") - F.col("_c") < hi) & (hi <= F.col("_cum"))
-        counts = counts.withColumn(f"_{name}_lo", F.when(covers_lo, F.col(value_col)))
-        counts = counts.withColumn(f"_{name}_hi", F.when(covers_hi, F.col(value_col)))
-        counts = counts.withColumn(f"_{name}_f", frac)
-        selectors.append(covers_lo | covers_hi)
-        lo_v = F.max(f"_{name}_lo")
-        hi_v = F.max(f"_{name}_hi")
-        picks.append((lo_v + (hi_v - lo_v) * F.max(f"_{name}_f")).alias(name))
-    keep = selectors[0]
-    for s in selectors[1:]:
-        keep = keep | s
-    # Only the rows holding a needed order statistic survive; they are already
-    # partitioned by the group, so this aggregate needs no shuffle.
-    return counts.where(keep).groupBy(*groups).agg(F.max("_n").alias("n"), *picks)
+    for name, place in places.items():
+        low, high = (F.max(F.when(holds(end(place)), F.col("_v"))) for end in (F.floor, F.ceil))
+        picks.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    # Counting the flag keeps it in this branch too, so that both read the same shuffle.
+    return (rows.groupBy(*groups).agg(F.max("_n").alias("n"), *picks, F.count("_keep").alias("_flags"))
+            .where(F.col("_flags") > 0).drop("_flags"))
 
 
 def grouped_median(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -21,3 +21,5 @@ def test_price_model_predicts_the_test_period(spark, sf_mid, scratch_dir):
     assert preds.count() > 0
     assert os.path.isdir(os.path.join(path, "stages"))
     assert os.path.isdir(os.path.join(path, "metrics"))
+    metrics = spark.read.json(os.path.join(path, "metrics")).first()
+    assert metrics.test_rows >= 1000 and metrics.accepted
