@@ -284,8 +284,12 @@ def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.date_parse(_responses(spark, data_dir))
 
 
-def flatten_responses_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.flatten_responses(_responses(spark, data_dir))
+def flatten_responses_to_staging(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Stage all runs of the fetch log: parcel batches, class batches and rejects; return the parcel rows."""
+    log, out = _responses(spark, data_dir), out_dir or scratch_path(spark, "staging")
+    runs = [r.run_id for r in log.select("run_id").distinct().collect()]
+    return extract.write_staging(log, out, runs).drop("idg", "_dcnt", "_answer")
 
 
 def flatten_classes_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +340,10 @@ def response_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- zones and geometry ------------------------------------------------------------
 
-def zone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones, _ = scan_zones(_zone_files(spark, data_dir))
+def zone_scan(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """The zones of all files; files and features set aside are written to ``rejects_dir``."""
+    zones, rejects = scan_zones(_zone_files(spark, data_dir))
+    rejects.write.mode("overwrite").parquet(rejects_dir or scratch_path(spark, "zone_rejects"))
     return zones
 
 

@@ -22,13 +22,17 @@ def _zones(spark, n):
     return spark.createDataFrame([("z.geojson", json.dumps(doc))], "file_name string, content string")
 
 
-def _script(spark, answers):
-    """Scripted service answers: (zone index, tile_path, attempt, status, body)."""
+def _log(spark, answers):
+    """Made-up log of run 0 from (zone index, tile_path, attempt, status, body)."""
     rows = [(0, f"z.geojson#{z}", t, a, s, b, "2025-01-01 00:00:00") for z, t, a, s, b in answers]
     log = spark.createDataFrame(rows, "run_id long, zone_id string, tile_path string, attempt int, "
                                       "status int, body string, ts string")
-    log = log.withColumn("received_at", F.to_timestamp("ts")).drop("ts")
-    return LogReplayTransport(log, 0)
+    return log.withColumn("received_at", F.to_timestamp("ts")).drop("ts")
+
+
+def _script(spark, answers):
+    """A service that gives the scripted answers."""
+    return LogReplayTransport(_log(spark, answers), 0)
 
 
 def _run(spark, scratch_dir, answers, zones=1, max_depth=8):
@@ -103,3 +107,39 @@ def test_second_run_in_a_folder_returns_no_stale_tiles(spark, scratch_dir):
     for answers, paths in ((halves, {"", "0", "1"}), ([(0, "", 1, 200, OK_BODY)], {""})):
         responses, _ = extract.adaptive_tiling(spark, zones, _script(spark, answers), scratch_dir, 0, retry_wait_s=0)
         assert {r["tile_path"] for r in responses.collect()} == paths
+
+
+def test_stopped_run_resumes_with_its_pending_tiles_only(spark, scratch_dir):
+    script = [(0, "", 1, 403, TOO_LARGE), (0, "0", 1, 200, OK_BODY), (0, "1", 1, 402, "{}"), (0, "1", 2, 200, OK_BODY),
+              (1, "", 1, 403, TOO_LARGE), (1, "0", 1, 403, TOO_LARGE), (1, "00", 1, 200, OK_BODY),
+              (1, "01", 1, 200, OK_BODY), (1, "1", 1, 200, OK_BODY)]
+    transport = _script(spark, script)
+    so_far = _log(spark, script[:3] + script[4:5])
+    pending = extract.pending_requests(_zones(spark, 2), so_far)
+    responses, rejects = extract.adaptive_tiling(spark, pending, transport, scratch_dir, 0, retry_wait_s=0)
+    sent = {(r.zone_id[-1], r.tile_path, r.attempt) for r in responses.collect()}
+    assert sent == {("0", "1", 2), ("1", "0", 1), ("1", "1", 1), ("1", "00", 1), ("1", "01", 1)}
+    assert rejects.isEmpty()
+
+
+def test_flattening_stages_every_run_and_replaces_it(spark, sf_small, scratch_dir):
+    from parcelflow import jobs
+
+    log = jobs._responses(spark, sf_small)
+    runs = {r.run_id for r in log.select("run_id").distinct().collect()}
+    for _ in range(2):
+        rows = jobs.flatten_responses_to_staging(spark, sf_small, scratch_dir)
+        mutations, classes = extract.read_staging(spark, scratch_dir)
+        assert mutations.count() == rows.count() > 0
+        assert classes.count() == jobs.flatten_classes_to_staging(spark, sf_small).count()
+        assert mutations.select("run_id", "idg").distinct().count() == rows.count()
+        rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
+        assert rejects.count() == jobs.flatten_rejects(spark, sf_small).count()
+    assert {r.run_id for r in mutations.select("run_id").distinct().collect()} <= runs
+
+
+def test_zone_scan_writes_what_it_sets_aside(spark, sf_mid, scratch_dir):
+    from parcelflow import jobs
+
+    jobs.zone_scan(spark, sf_mid, scratch_dir)
+    assert spark.read.parquet(scratch_dir).count() == jobs.zone_scan_rejects(spark, sf_mid).count() > 0
