@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, markets,
-                                  models, names, passes, profile, quality, resales, tiles)
+                                  models, names, overlaps, passes, profile, quality, resales, tiles)
 from parcelflow.plans import consolidate, extract, pipeline
-from parcelflow.session import configure, scratch_path
+from parcelflow.session import checkpoint_dir, configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.fetch import LogReplayTransport
 from parcelflow.sources.zones import scan_zones
@@ -524,3 +524,8 @@ def next_run_tile_plan(spark: SparkSession, data_dir: str, out_dir: str | None =
                                      _read(spark, data_dir, TILE_REQUESTS))
     plan.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("zone_id", "tile_path", "origin")
+
+
+def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return overlaps.zone_overlaps(_zone_files(spark, data_dir))
