@@ -16,6 +16,7 @@ tries are cut into subtries, which are spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 from math import ceil, log2
 
 import numpy as np
@@ -76,13 +77,14 @@ class Groups:
                 self.root = up
 
 
-def close_groups(subtrie: np.ndarray, visits: np.ndarray, values: np.ndarray, max_bits: int,
+def close_groups(subtrie: np.ndarray, differs: np.ndarray, values: np.ndarray, max_bits: int,
                  first_level: int) -> np.ndarray:
     """For each row, a row it hangs together with: the lowest of its group.
 
-    Rows are sorted by (subtrie, visits, values). Visitors of a subtrie come from
-    one that differs in one of the ``first_level`` leading bits; they are compared
-    with the subtrie's own rows only. Budgets are tried from small to large, and
+    Rows are sorted by (subtrie, differs, values). ``differs`` has the bits in which
+    a row's ``first_level`` leading bits differ from the subtrie's: none for its own
+    rows, some for visitors. Visitors from one other subtrie share a prefix, so they
+    form a node of their own, which is compared with the subtrie's own rows only. Budgets are tried from small to large, and
     node pairs whose rows already hang together are left out, so thousands of
     close copies don't lead to millions of pairs.
     """
@@ -96,13 +98,13 @@ def close_groups(subtrie: np.ndarray, visits: np.ndarray, values: np.ndarray, ma
             ones[level] = np.r_[0, np.cumsum(bit)].astype(np.int64)
         return high - (ones[level][high] - ones[level][low])
 
-    edge = np.flatnonzero(np.r_[True, (subtrie[1:] != subtrie[:-1]) | (visits[1:] != visits[:-1])])
+    new = np.r_[True, subtrie[1:] != subtrie[:-1]]
+    edge = np.flatnonzero(new | np.r_[True, differs[1:] != differs[:-1]])
     low, high = edge, np.r_[edge[1:], n]
-    own = ~visits[low]
-    meets = np.flatnonzero(own[:-1] & ~own[1:] & (subtrie[low[:-1]] == subtrie[low[1:]]))
-    start = (np.r_[low[own], low[meets]], np.r_[high[own], high[meets]],
-             np.r_[low[own], low[meets + 1]], np.r_[high[own], high[meets + 1]],
-             np.r_[np.zeros(own.sum(), np.int64), np.ones(len(meets), np.int64)])
+    home = np.maximum.accumulate(np.where(new[low], np.arange(len(low)), 0))   # own rows come first
+    meets = np.flatnonzero(differs[low[home]] == 0)
+    home = home[meets]
+    start = (low[home], high[home], low[meets], high[meets], np.bitwise_count(differs[low[meets]]).astype(np.int64))
     for budget in range(1, max_bits + 1):
         stack = [(first_level, start)]
         while stack:
@@ -141,10 +143,10 @@ def _joined(max_bits: int, first_level: int):
         if table is None or not table.num_rows:
             return
         subtrie, value, node = (table.column(c).to_numpy() for c in ("subtrie", "value", "node"))
-        visits, value = table.column("visits").to_numpy(), value.view(np.uint64)
-        order = np.lexsort((value, visits, subtrie))
-        subtrie, value, node, visits = subtrie[order], value[order], node[order], visits[order]
-        root = close_groups(subtrie, visits, value, max_bits, first_level)
+        differs, value = table.column("differs").to_numpy(), value.view(np.uint64)
+        order = np.lexsort((value, differs, subtrie))
+        subtrie, value, node, differs = subtrie[order], value[order], node[order], differs[order]
+        root = close_groups(subtrie, differs, value, max_bits, first_level)
         linked = np.flatnonzero(node != node[root])
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["one", "other"])
 
@@ -163,12 +165,14 @@ def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
                      F.shiftleft("fingerprint", HALF).bitwiseOR(F.shiftrightunsigned("fingerprint", HALF)))
     tries = fingerprints.select("node", F.posexplode(halves).alias("trie", "value"))
     prefix = F.shiftrightunsigned("value", BITS - level)
-    # A row is at home in its own subtrie and visits those with one leading bit less.
-    bits = [F.when(prefix.bitwiseAND(F.lit(1 << i)) != 0, prefix.bitwiseXOR(F.lit(1 << i))) for i in range(level)]
-    dealt = (tries.select("trie", "value", "node", F.posexplode(F.array(prefix, *bits)).alias("turn", "at"))
-             .where(F.col("at").isNotNull())
-             .select((F.col("at") * 2 + F.col("trie")).alias("subtrie"), (F.col("turn") > 0).alias("visits"),
-                     "value", "node"))
+    # A row is at home in its own subtrie and visits those that differ in no more leading bits than
+    # the front half may, if the highest of these bits is set in the row: so two subtries meet once.
+    masks = [sum(1 << i for i in bits) for n in range(1, max_bits // 2 + 1) for bits in combinations(range(level), n)]
+    visits = [F.when(prefix.bitwiseAND(F.lit(1 << (mask.bit_length() - 1))) != 0, F.lit(mask)) for mask in masks]
+    dealt = (tries.select("trie", "value", "node", F.explode(F.array(F.lit(0), *visits)).alias("differs"))
+             .where(F.col("differs").isNotNull())
+             .select((prefix.bitwiseXOR(F.col("differs").cast("long")) * 2 + F.col("trie")).alias("subtrie"),
+                     F.col("differs").cast("long").alias("differs"), "value", "node"))
     return dealt.repartition("subtrie").mapInArrow(_joined(max_bits, level), "one long, other long")
 
 
