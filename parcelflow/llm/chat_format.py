@@ -1,10 +1,10 @@
 """Conversations as training texts with marked turns and a loss mask.
 
 A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>``
-and a line feed. Whatever is written is read back by the same fixed grammar: a
-turn that does not come back identical is written again with its control strings
-escaped, and so is checked the whole conversation. Everything is expressed in SQL
-functions.
+and a line feed. Control strings inside a text are always escaped, so every mark
+in the result is a real one. Each conversation is read back by the same fixed
+grammar, which refuses marks inside a turn, and must come back identical.
+Everything is expressed in SQL functions.
 """
 
 from __future__ import annotations
@@ -29,8 +29,15 @@ def _header(role: Column) -> Column:
 
 
 def read_turns(formatted: Column) -> Column:
-    """Parse a formatted text into its turns, an array of (role, text)."""
+    """Parse a formatted text into its turns, an array of (role, text).
+
+    Null if the text is anything but whole turns, or a turn has a control string inside.
+    """
     parts = F.split(formatted, r"<\|im_end\|>\n", -1)
+    written = F.slice(parts, F.lit(1), F.size(parts) - 1)
+
+    def sound(part: Column) -> Column:
+        return part.startswith(START) & part.contains("\n") & (F.locate("<|", part, 2) == 0)
 
     def turn(part: Column) -> Column:
         line_end = F.locate("\n", part)
@@ -38,7 +45,7 @@ def read_turns(formatted: Column) -> Column:
             F.url_decode(F.substring(part, F.lit(len(START) + 1), line_end - (len(START) + 1))).alias("role"),
             unescape(F.substring(part, line_end + 1, F.length(part))).alias("text"))
 
-    return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), turn)
+    return F.when((F.element_at(parts, -1) == "") & F.forall(written, sound), F.transform(written, turn))
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
@@ -57,9 +64,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    plain = F.concat(_header(F.col("role")), "text", F.lit(END))
-    survives = read_turns(plain) == F.array(F.struct("role", "text"))
-    written = said.withColumn("body", F.when(survives, F.col("text")).otherwise(escape(F.col("text"))))
+    written = said.withColumn("body", escape(F.col("text")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     size = F.length(_header(F.col("role"))) + F.length("body") + len(END)
     placed = (written.withColumn("at", F.row_number().over(order))
