@@ -8,7 +8,8 @@ and scores its documents with the answers.
 
 An owner keeps a level of its trie as an Elias-Fano sequence in a memory-mapped
 file: pointers from each parent to its children, which never decrease, as a
-bitmap, and the children's 32-bit codes. A query looks for the successor of a
+bitmap, and the children's 32-bit codes. Parents are told apart by their whole
+hash and numbered by each owner, so their number grows with the corpus. A query looks for the successor of a
 code among the children of its parent only. Counts of pairs are quantised to a
 byte.
 
@@ -34,10 +35,11 @@ from parcelflow.llm.golomb import golomb_decode, golomb_encode
 from parcelflow.llm.tables import saved
 
 PARENT_BITS, CHILD_BITS = 22, 32
-KEY_BITS = PARENT_BITS + CHILD_BITS
+KEY_BITS = PARENT_BITS + CHILD_BITS    # of a word in the first level, besides its owner
+HASH_BITS = 63                 # of a parent in the second
 OWNER_TOKENS = 3_000_000       # tokens per owner, about
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))   # no word contains a line feed
-_KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
+_CHILD_MASK = (1 << CHILD_BITS) - 1
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -51,11 +53,11 @@ def _mapped(values: np.ndarray) -> np.ndarray:
 
 
 class TrieLevel:
-    """Children of all parents, from sorted distinct keys (parent code, child code)."""
+    """Children of parents 0..n-1, from sorted distinct keys (parent, child code)."""
 
-    def __init__(self, keys: np.ndarray):
+    def __init__(self, keys: np.ndarray, n_parents: int):
         parents = (keys >> CHILD_BITS).astype(np.int64)
-        pointers = np.zeros(len(keys) + (1 << PARENT_BITS), np.uint8)
+        pointers = np.zeros(len(keys) + n_parents, np.uint8)
         pointers[parents + np.arange(len(keys))] = 1
         self._pointers = _mapped(np.packbits(pointers))
         self._size = len(pointers)
@@ -129,39 +131,63 @@ class Block:
         # The end of a text comes last in it, so the token before a text's first is an end too.
         self.before = np.roll(self.tokens, 1)
         self.before[:1] = np.searchsorted(self.words, END)
-        parent = self.words[self.before] >> np.uint64(64 - PARENT_BITS)
-        child = self.words[self.tokens]
-        pairs = (parent << np.uint64(CHILD_BITS)) | (child & np.uint64((1 << CHILD_BITS) - 1))
-        del parent, child
+        pairs, pair_of = np.unique((self.before.astype(np.uint64) << np.uint64(32)) | self.tokens, return_inverse=True)
+        parents, children = (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
         # Followers of a frequent word are spread over all owners.
-        pairs |= ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - owner_bits)) << np.uint64(KEY_BITS)
-        self.pairs, pair_of = np.unique(pairs, return_inverse=True)
-        self.pair_of = pair_of.astype(np.uint32)
-        self.owned_words = self.words >> np.uint64(64 - KEY_BITS - owner_bits)
+        spread = np.uint64(0x9E3779B97F4A7C15)
+        owners = ((self.words[parents] * spread) ^ self.words[children]) * spread >> np.uint64(64 - owner_bits)
+        order = np.argsort(owners, kind="stable")
+        self.pair_owners, self.parents, self.children = owners[order], parents[order], children[order]
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
+        self.pair_of = place[pair_of]
+        self.word_owners = self.words >> np.uint64(64 - owner_bits)
+        self.word_keys = (self.words << np.uint64(owner_bits)) >> np.uint64(64 - KEY_BITS)
 
     def counts(self, places: np.ndarray, n: int) -> np.ndarray:
         return np.bincount(places[self.trains], minlength=n).astype(np.uint32)
 
 
+    def pair_keys(self, start: int, end: int) -> tuple[bytes, bytes]:
+        """Hashes of the parents of some pairs, and the pairs as (number of the parent, child code)."""
+        parents = self.parents[start:end]
+        new = np.r_[True, parents[1:] != parents[:-1]]
+        hashes = self.words[parents[new]] >> np.uint64(64 - HASH_BITS)
+        codes = (self.words[self.children[start:end]] >> np.uint64(64 - CHILD_BITS)).astype(np.int64)
+        keys = ((np.cumsum(new) - 1) << CHILD_BITS) | codes
+        return golomb_encode(hashes, HASH_BITS), golomb_encode(keys, CHILD_BITS + len(hashes).bit_length())
+
+
 def _questions(blocks: DataFrame, owner_bits: int) -> DataFrame:
-    """(owner, block, level, keys, counts): coded keys of each block and their training counts."""
+    """(owner, block, level, parents, keys, counts): coded keys of each block and their training counts."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row, owner_bits)
-                for level, keys, places in ((1, block.owned_words, block.tokens), (2, block.pairs, block.pair_of)):
-                    counts = block.counts(places, len(keys))
-                    owners, starts = np.unique(keys >> np.uint64(KEY_BITS), return_index=True)
-                    inside = np.split((keys & _KEY_MASK).astype(np.int64), starts[1:])
+                for level, owned, places in ((1, block.word_owners, block.tokens), (2, block.pair_owners, block.pair_of)):
+                    counts = block.counts(places, len(owned))
+                    owners, starts = np.unique(owned, return_index=True)
+                    parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(owned)]))
+                    coded = ([(None, golomb_encode(block.word_keys[a:b], KEY_BITS)) for a, b in parts] if level == 1
+                             else [block.pair_keys(a, b) for a, b in parts])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(owners.astype(np.int64)), pa.array(np.full(len(owners), row["block"])),
                          pa.array(np.full(len(owners), level, np.int32)),
-                         pa.array([golomb_encode(k, KEY_BITS) for k in inside], pa.binary()),
-                         pa.array([c.tobytes() for c in np.split(counts, starts[1:])], pa.binary())],
-                        ["owner", "block", "level", "keys", "counts"])
+                         *(pa.array(x, pa.binary()) for x in zip(*coded)),
+                         pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())],
+                        ["owner", "block", "level", "parents", "keys", "counts"])
 
     return blocks.select("block", "trains", "sizes", "words", "tokens").mapInArrow(
-        ask, "owner long, block long, level int, keys binary, counts binary")
+        ask, "owner long, block long, level int, parents binary, keys binary, counts binary")
+
+
+def _numbered(asked: list[np.ndarray], parents: pd.Series) -> int:
+    """Replace each block's numbers of parents with common ones, and return how many parents there are."""
+    hashes = [golomb_decode(p) for p in parents]
+    distinct = np.unique(np.concatenate(hashes))
+    for i, own in enumerate(hashes):
+        asked[i] = (np.searchsorted(distinct, own)[asked[i] >> CHILD_BITS] << CHILD_BITS) | (asked[i] & _CHILD_MASK)
+    return len(distinct)
 
 
 def _answer(questions: pd.DataFrame) -> pd.DataFrame:
@@ -171,13 +197,14 @@ def _answer(questions: pd.DataFrame) -> pd.DataFrame:
     distinct words.
     """
     asked = [golomb_decode(keys) for keys in questions["keys"]]
+    words = questions["level"].iloc[0] == 1
+    n_parents = 1 << PARENT_BITS if words else _numbered(asked, questions["parents"])
     keys, place = np.unique(np.concatenate(asked), return_inverse=True)
     added = np.concatenate([np.frombuffer(c, np.uint32) for c in questions["counts"]])
     totals = np.bincount(place, weights=added).astype(np.int64)
     del place, added
     seen = totals > 0
-    level, counts = TrieLevel(keys[seen]), totals[seen]
-    words = questions["level"].iloc[0] == 1
+    level, counts = TrieLevel(keys[seen], n_parents), totals[seen]
     values = np.append(counts.astype(np.uint32) if words else quantise(counts), 0).astype(np.uint32 if words else np.uint8)
     answers = [values[level.find(a)].tobytes() for a in asked]   # -1 is the zero at the end
     out = questions[["owner", "block", "level"]].assign(values=answers, tokens=0, distinct=0)
@@ -199,7 +226,7 @@ def score_texts(documents: DataFrame, training: Column, weight: float = 2.0) ->
     """
     blocks = saved(_tokenised_blocks(documents, F.coalesce(training, F.lit(False))), "token-blocks")
     tokens = blocks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
-    owner_bits = max(2, min(64 - KEY_BITS, ceil(log2(max(1, tokens / OWNER_TOKENS)))))
+    owner_bits = max(2, ceil(log2(max(1, tokens / OWNER_TOKENS))))
     answers = saved(_questions(blocks, owner_bits).groupBy("owner", "level").applyInPandas(
         _answer, "owner long, block long, level int, values binary, tokens long, distinct long"), "trie-answers")
     known, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
