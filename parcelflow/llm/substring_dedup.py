@@ -10,6 +10,9 @@ one more symbol in front of every text's suffix, re-sorts the order by these
 symbols (the collection's Burrows-Wheeler transform), and updates the length of
 the prefix that each suffix shares with its neighbour. A suffix that shares enough
 marks a repeated string.
+
+An anchor at the edge of a passage that very many texts hold has too many different
+surroundings for one task. Their strings are dealt out one by one and counted.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from parcelflow.llm.tables import saved
 
 PIECE = 40                 # bytes hashed to choose anchors
 SEGMENT = 1 << 19          # bytes handled at once within a text
-CHUNK_ROWS = 20_000        # surroundings sorted at once, about
+CHUNK_ROWS = 20_000        # surroundings sorted at once, about; an anchor with more has its strings counted
 ADDED = ("n_bytes", "n_removed", "n_spans")
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
@@ -186,6 +189,35 @@ def _compare(length: int):
     return compare
 
 
+def _counted(surroundings: DataFrame, length: int) -> DataFrame:
+    """The marks that ``_compare`` gives, for anchors with any number of surroundings.
+
+    Equal strings have equal 128-bit hashes, which are counted before and after an
+    exchange, so neither a frequent anchor nor a frequent string fills a task.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                around = part.column("around").to_pylist()
+                sizes = [len(a) - length + 1 for a in around]
+                row = np.repeat(np.arange(len(around)), sizes)
+                strings = [xxhash.xxh3_128_digest(a[i:i + length]) for a, n in zip(around, sizes) for i in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(row)) for c in ("anchor", "key", "copies")),
+                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
+                     pa.array(strings, pa.binary())], ["anchor", "key", "copies", "at", "string"])
+
+    @F.pandas_udf("binary")
+    def packed(starts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(np.bincount(s).astype(bool)).tobytes() for s in starts])
+
+    strings = surroundings.mapInArrow(read, "anchor long, key long, copies long, at int, string binary")
+    repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    return (strings.where("copies = 1").join(repeated, "string").groupBy("anchor", "key")
+            .agg(F.collect_list("at").alias("starts")).select("anchor", "key", packed("starts").alias("marks")))
+
+
 def _strip(text: str | None, found: list | None, length: int) -> tuple[bytes, int, int, int]:
     data = (text or "").encode()
     if not found:
@@ -234,9 +266,19 @@ def drop_repeated_strings(documents: DataFrame, length: int = 200) -> DataFrame:
                                                   _keys(around := _around(data, found, length), found),
                                                   pa.array(around, pa.binary())],
         "anchor long, before int, key long, around binary", repeat_filter(copies.select("anchor")))
-    marks = (differing.groupBy("anchor", "before", "key", "around").agg(F.count(F.lit(1)).alias("copies"))
+    crowded = saved(copies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CHUNK_ROWS)
+                    .select("anchor"), "crowded-anchors")
+    any_crowded = not crowded.isEmpty()
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "before", "key", "around").agg(F.count(F.lit(1)).alias("copies"))
+
+    marks = (distinct(differing.join(crowded, "anchor", "left_anti") if any_crowded else differing)
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare(length), "anchor long, key long, marks binary"))
+    if any_crowded:
+        surroundings = saved(distinct(differing.join(crowded, "anchor", "left_semi")), "crowded-surroundings")
+        marks = marks.unionByName(_counted(surroundings, length))
     repeated = (copies.join(marks, ["anchor", "key"], "left")
                 .where((F.col("copies") > 1) | F.col("marks").isNotNull()).drop("copies"))
     found = (suspects.join(repeated, ["anchor", "key"]).groupBy("row")
