@@ -46,8 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes words from, and how many, repeats counted."""
-    taken = mixing.mix(docs).where(F.col("taken") > 0).select("doc_id", F.col("taken").alias("taken_words"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken_words")
+    return mixing.mix(docs, with_row=True).where(F.col("taken") > 0).select("row.*", F.col("taken").alias("taken_words"))
 
 
 STAGES = [

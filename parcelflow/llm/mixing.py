@@ -51,7 +51,8 @@ def cycling_weights(weights: tuple[int, ...]) -> Column:
     return F.element_at(F.array(*(F.lit(w) for w in weights)), (turn + 1).cast("int"))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs: int = 3, seed: int = 17) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs: int = 3, seed: int = 17,
+        with_row: bool = False) -> DataFrame:
     """(doc_id, size, source_size, target, taken) of every row of ``documents``.
 
     ``size`` is a text's number of words, 0 if it is null. ``taken`` is how many
@@ -60,10 +61,14 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs:
     document that the budget ends in gives just the words that fill it. Sources
     named null form one source. Rows that share a ``doc_id``, or have none, are
     ordered by their size; equal rows get different parts of the budget. The same
-    rows and seed always give the same mix.
+    rows and seed always give the same mix. ``with_row`` adds ``row``, the whole
+    input row as a struct, for callers whose ids don't tell rows apart.
     """
+    row = ["row"] if with_row else []
+    if with_row:
+        documents = documents.withColumn("row", F.struct(*documents.columns))
     sized = saved(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                   .cast("long").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("key")),
+                                   .cast("long").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("key"), *row),
                   "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     budgets = (source_targets(totals, cycling_weights(weights), most_epochs)
@@ -78,11 +83,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs:
               .withColumn("_start", F.sum("_sum").over(Window.partitionBy("source").orderBy("_range")) - F.col("_sum"))
               .select(F.col("source").alias("_of2"), F.col("_range").alias("_range2"), "_start"))
     inside = (Window.partitionBy("source", "_range")
-              .orderBy("key", "doc_id", "size")
+              .orderBy("key", "doc_id", "size", *(F.xxhash64(c) for c in row))
               .rowsBetween(Window.unboundedPreceding, 0))
     before = F.col("_start") + F.col("_inside") - F.col("size")
     return (in_range.withColumn("_inside", F.sum("size").over(inside))
             .join(starts, F.col("source").eqNullSafe(F.col("_of2")) & (F.col("_range") == F.col("_range2")))
-            .select("doc_id", "size", "source_size", "target",
+            .select(*row, "doc_id", "size", "source_size", "target",
                     (F.col("_epochs") * F.col("size")
                      + F.greatest(F.lit(0), F.least("size", F.col("_rest") - before))).alias("taken")))
