@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import (chat_format, decontaminate, exact_dedup, language_model, line_dedup,
-                            mixing, quality, secret_scan, simhash, substring_dedup)
+                            mixing, periodic_runs, piece_tokens, quality, secret_scan, simhash,
+                            substring_dedup)
 from parcelflow.llm.tables import read_texts
 
 GOOD_QUALITY = 0.7
@@ -100,3 +103,33 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     return (substring_dedup.drop_repeated_strings(documents)
             .select("doc_id", *substring_dedup.ADDED, F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of what they decode to.
+
+    ``model_file`` is read here, not by the tasks; by default it is the merge-type
+    vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return (read_texts(spark, data_dir, "documents").select("doc_id", piece_tokens.tokens(F.col("text"), model).alias("t"))
+            .select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("t.ids", ","), 256).alias("ids_sha256"),
+                    F.sha2("t.decoded", 256).alias("decoded_sha256")))
+
+
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """Every document's runs: their number, the one with most periods, and digests of all and of the collapsed text."""
+    runs = F.col("found.runs")
+    # Runs are in order, so the first of equals stays.
+    strongest = F.reduce(runs, F.get(runs, 0), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (documents.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("found"))
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), strongest.alias("best"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.*",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
