@@ -5,16 +5,17 @@ union is a piece of the vocabulary, the best score first and the leftmost of
 equals; the pair on top is joined and makes new pairs with its neighbours, until
 none is left. Characters outside the vocabulary become their UTF-8 bytes.
 No piece of the usual vocabularies continues past the end of a word, so words are
-merged one by one and frequent ones only once. Every batch of results is compared
-with the ``sentencepiece`` library.
+merged one by one and frequent ones only once. The words that are new in an Arrow
+batch are compared with the ``sentencepiece`` library before they are used.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import inf
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"          # how a vocabulary writes a blank
-KEPT_WORDS = 1 << 18      # merged words remembered by a worker
+KEPT_WORDS = 1 << 19      # merged words remembered by a worker
 FEW_SYMBOLS = 40
 RESULT = "ids array<int>, decoded string"
 
@@ -34,26 +35,27 @@ class MergeVocabulary:
 
     def __init__(self, model: bytes):
         self._model = model
+        self._merged: dict[str, bytes] = {}
 
     @cached_property
     def library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
     @cached_property
-    def _tables(self) -> tuple[dict[str, float], dict[str | int, int], list[str | int]]:
-        """Ranks of mergeable pieces (smallest first), ids of pieces and bytes, and what each id reads as."""
+    def _tables(self) -> tuple[dict[str, float], dict[str | int, int], list[bytes], set[int]]:
+        """Ranks of mergeable pieces (smallest first), ids of pieces and bytes, what each id reads as, and word starts."""
         lib, ranks, ids, surfaces = self.library, {}, {}, []
         for i in range(len(lib)):
             piece = lib.id_to_piece(i)
             if lib.is_byte(i):
                 ids[int(piece[3:5], 16)] = i
-                surfaces.append(int(piece[3:5], 16))
+                surfaces.append(bytes([int(piece[3:5], 16)]))
             elif lib.is_control(i) or lib.is_unknown(i):
-                surfaces.append(lib.decode([i]))
+                surfaces.append(lib.decode([i]).encode())
             else:
                 ranks[piece], ids[piece] = -lib.get_score(i), i
-                surfaces.append(piece.replace(SPACE, " "))
-        return ranks, ids, surfaces
+                surfaces.append(piece.replace(SPACE, " ").encode())
+        return ranks, ids, surfaces, {i for piece, i in ids.items() if str(piece).startswith(SPACE)}
 
     @cached_property
     def _units(self) -> re.Pattern:
@@ -61,17 +63,13 @@ class MergeVocabulary:
         bridged = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._tables[0])
         return re.compile("(?s).+" if bridged else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-    @cached_property
-    def _merged(self):
-        return lru_cache(KEPT_WORDS)(self._merge)
-
-    def _merge(self, unit: str) -> tuple[int, ...]:
+    def _merge(self, unit: str) -> list[int]:
         known = self._tables[1]
         symbols = self._join_few(list(unit)) if len(unit) <= FEW_SYMBOLS else self._join_many(list(unit))
         ids = []
         for symbol in symbols:
             ids.extend([known[symbol]] if symbol in known else [known[b] for b in symbol.encode()])
-        return tuple(ids)
+        return ids
 
     def _join_few(self, symbols: list[str]) -> list[str]:
         """The agenda of a short word is a plain list, whose smallest entry is found by looking at all."""
@@ -114,44 +112,37 @@ class MergeVocabulary:
                 heappush(agenda, found)
         return [symbol for symbol in symbols if symbol]
 
-    def encode(self, text: str) -> list[int]:
-        merged, ids = self._merged, []
-        for unit in self._units.findall(self.library.normalize(text)):
-            ids.extend(merged(unit))
-        return ids
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [self._units.findall(self.library.normalize(text)) for text in texts]
+        if len(self._merged) > KEPT_WORDS:
+            self._merged.clear()
+        # A blank alone is an empty text to the library.
+        self._merged[SPACE] = np.array(self._merge(SPACE), np.int32).tobytes()
+        new = list(set(chain.from_iterable(split)).difference(self._merged))
+        ids = [self._merge(unit) for unit in new]
+        # The library puts the first blank before a text itself.
+        alone = [unit.removeprefix(SPACE) for unit in new]
+        if ids != self.library.encode(alone, num_threads=1) or any(
+                self.decode(own) != text for own, text in zip(ids, self.library.decode(ids, num_threads=1))):
+            raise ValueError("texts are encoded or decoded differently by the sentencepiece library")
+        self._merged.update((unit, np.array(own, np.int32).tobytes()) for unit, own in zip(new, ids))
+        return [np.frombuffer(b"".join(map(self._merged.__getitem__, units)), np.int32) for units in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts before the first word."""
-        surfaces = self._tables[2]
-        parts = [surfaces[i] for i in ids]
-        first = next((at for at, part in enumerate(parts) if part != ""), None)   # control pieces read as nothing
-        if first is not None and isinstance(parts[first], str) and ids[first] != self.library.unk_id():
-            parts[first] = parts[first][1:] if parts[first][0] == " " else parts[first]
-        try:
-            return "".join(parts)
-        except TypeError:
-            return "".join(_spelled(parts))
-
-
-def _spelled(parts: list[str | int]):
-    """Texts as they are, and the characters that runs of bytes between them spell."""
-    pending = bytearray()
-    for part in [*parts, ""]:
-        if isinstance(part, int):
-            pending.append(part)
-            continue
-        while pending:
-            for length in (1, 2, 3, 4):
-                try:
-                    yield pending[:length].decode()
-                    break
-                except UnicodeDecodeError:
-                    continue
-            else:
-                yield "�"
-                length = 1
-            del pending[:length]
-        yield part
+        surfaces, word_starts = self._tables[2:]
+        first = next((i for i in ids if surfaces[i]), None)        # control pieces read as nothing
+        read = b"".join(map(surfaces.__getitem__, ids))
+        return (read[1:] if first in word_starts else read).decode("utf-8", "each byte")
+
+
+def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    """One replacement character for each byte that belongs to no character."""
+    return "\ufffd", error.start + 1
+
+
+codecs.register_error("each byte", _replace_byte)
 
 
 @lru_cache(1)
@@ -164,21 +155,16 @@ def tokens(text: Column, model: bytes) -> Column:
     """Struct of a text's piece ids and of the text they decode to; a null text counts as empty.
 
     ``model`` is the content of a model file whose pieces are learned by merging,
-    with bytes for unknown characters and no user-defined pieces. A batch in which
-    ids or decoded text differ from the library's stops the job: the vocabulary
-    then needs rules that are not covered here.
+    with bytes for unknown characters and no user-defined pieces. A word whose ids or
+    decoded text differ from the library's stops the job: the vocabulary then needs
+    rules that are not covered here.
     """
     @F.arrow_udf(RESULT)
     def encoded(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(model)
         values = [value or "" for value in texts.to_pylist()]
-        ids = [vocabulary.encode(value) for value in values]
-        decoded = [vocabulary.decode(found) for found in ids]
-        ids = [np.array(found, np.int32) for found in ids]
-        for value, found, back in zip(values, ids, decoded):
-            if not (np.array_equal(found, vocabulary.library.encode_as_numpy(value))
-                    and back == vocabulary.library.decode(found.tolist())):
-                raise ValueError("texts are encoded or decoded differently by the sentencepiece library")
+        ids = vocabulary.encode(values)
+        decoded = [vocabulary.decode(found.tolist()) for found in ids]
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
                                           ["ids", "decoded"])
 

@@ -26,10 +26,9 @@ def test_pieces_match_the_library(model):
     rng, vocabulary, library = random.Random(5), piece_tokens.MergeVocabulary(model), SentencePieceProcessor(model_proto=model)
     texts = ["".join(rng.choices(ODD_PARTS, k=rng.randint(0, 15))) for _ in range(5000)]
     texts += ["".join(rng.choices("abcdefgh", k=30_000)), " " * 5000, "a" * 5000]
-    for text in texts:
-        ids = vocabulary.encode(text)
-        assert ids == library.encode(text)
-        assert vocabulary.decode(ids) == library.decode(ids)
+    for text, ids in zip(texts, vocabulary.encode(texts)):
+        assert ids.tolist() == library.encode(text)
+        assert vocabulary.decode(ids.tolist()) == library.decode(ids.tolist())
     for _ in range(5000):
         ids = rng.choices([0, 1, 2, 35, 200, 259, 260, 28705, rng.randrange(len(library))], k=rng.randint(0, 6))
         assert vocabulary.decode(ids) == library.decode(ids)
