@@ -160,20 +160,23 @@ def collapse_runs(text: Column, min_length: int = 24, min_periods: int = 3) -> C
 
     @F.arrow_udf(RESULT)
     def collapsed(texts: pa.Array) -> pa.Array:
-        split = [(value or "").encode().split() for value in texts.to_pylist()]
-        sizes = np.array([len(words) for words in split])
-        # Words of all texts in one row, each text after a number of its own, and one more at the end.
+        texts = [(value or "").encode() for value in texts.to_pylist()]
         numbers: dict[bytes, int] = {}
-        row = np.empty(sizes.sum() + len(split) + 1, np.int64)
+        numbered = [np.array([numbers.setdefault(word, len(numbers)) for word in text.split()], np.int64)
+                    for text in texts]
+        sizes = np.array([len(words) for words in numbered])
+        # Words of all texts in one row, each text after a number of its own, and one more at the end.
+        separators = np.arange(len(numbers), len(numbers) + len(texts) + 1)[:, None]
+        del numbers
+        row = np.concatenate([part for pair in zip(separators, numbered) for part in pair] + [separators[-1]])
+        del numbered
         begins = np.cumsum(sizes + 1) - sizes
-        for begin, words in zip(begins, split):
-            row[begin:begin + len(words)] = [numbers.setdefault(word, len(numbers)) for word in words]
-        row[np.r_[begins - 1, len(row) - 1]] = len(numbers) + np.arange(len(split) + 1)
         runs = find_runs(row, sizes.max(initial=0), min_length, min_periods)
         owner = np.searchsorted(begins, runs[:, 0], "right") - 1
-        cuts = np.searchsorted(owner, np.arange(len(split) + 1))
+        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
         listed, kept_texts = [], []
-        for number, words in enumerate(split):
+        for number, text in enumerate(texts):
+            words = text.split()
             own = runs[cuts[number]:cuts[number + 1]] - [begins[number], begins[number], 0]
             listed.append([{"start": s, "length": e - s, "period": q} for s, e, q in own.tolist()])
             if len(own):
