@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, markets,
-                                  models, names, overlaps, passes, profile, quality, resales, tiles)
+                                  models, names, overlaps, passes, profile, quality, resales, tile_plans, tiles)
 from parcelflow.plans import consolidate, extract, pipeline
 from parcelflow.session import checkpoint_dir, configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
@@ -287,9 +287,14 @@ def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_responses_to_staging(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Stage all runs of the fetch log: parcel batches, class batches and rejects; return the parcel rows."""
-    log, out = _responses(spark, data_dir), out_dir or scratch_path(spark, "staging")
-    runs = [r.run_id for r in log.select("run_id").distinct().collect()]
-    return extract.write_staging(log, out, runs).drop("idg", "_dcnt", "_answer")
+    return (extract.write_staging(_responses(spark, data_dir), out_dir or scratch_path(spark, "staging"))
+            .drop("idg", "_dcnt", "_answer"))
+
+
+def salvage_truncated_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage every sound parcel, also those after an invalid record, and return the parcel rows."""
+    return (extract.write_staging(_responses(spark, data_dir), out_dir or scratch_path(spark, "salvaged"), salvage=True)
+            .drop("idg", "_dcnt", "_answer"))
 
 
 def flatten_classes_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +369,10 @@ def polygon_bisect(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.polygon_bisect(_zone_files(spark, data_dir))
 
 
+def region_bisect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.region_bisect(_zone_files(spark, data_dir))
+
+
 def zone_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.zone_area(_zone_files(spark, data_dir))
 
@@ -526,6 +535,18 @@ def next_run_tile_plan(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select("zone_id", "tile_path", "origin")
 
 
+def tile_plan_by_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tiles of all refused zones with their polygons; return the plan without them."""
+    path = out_dir or scratch_path(spark, "surface_plan")
+    (tile_plans.tile_plan_by_surface(_zone_files(spark, data_dir), _responses(spark, data_dir))
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path).drop("geometry")
+
+
+def request_journal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tile_plans.open_requests(_responses(spark, data_dir), _read(spark, data_dir, TILE_REQUESTS))
+
+
 def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return overlaps.zone_overlaps(_zone_files(spark, data_dir))

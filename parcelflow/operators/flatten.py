@@ -15,6 +15,9 @@ element gets the name of its first failing check, and the stopping point of a
 response is the smallest failing position ``(feature, disposition, parcel)``
 (a feature failure sits at ``(f, -1, -1)``, before its own dispositions). Rows
 survive when their position sorts before their response's stopping point.
+
+Salvaging does without the stop: what fails a check is removed with all below it,
+and everything sound stays.
 """
 
 from __future__ import annotations
@@ -275,10 +278,42 @@ class Walk:
 
     def staged_parcels(self) -> DataFrame:
         """Emitted parcels whose date parses, with the staging columns and ``_dcnt``."""
-        rows = self.emitted_parcels().withColumn("datemut", parse_date(F.col("datemut_text")))
+        return self._dated(self.emitted_parcels())
+
+    def _dated(self, parcels: DataFrame, *more: str) -> DataFrame:
+        rows = parcels.withColumn("datemut", parse_date(F.col("datemut_text")))
         return rows.where(F.col("datemut").isNotNull()).select(
             *ANSWER, *POSITIONS, "idpar", "idmutation", "vefa", "typologie", "datemut",
-            "nature", *ADDRESS_FIELDS, F.col("valeurfonc").alias("valeur_fonciere"), "vendu", "_dcnt")
+            "nature", *ADDRESS_FIELDS, F.col("valeurfonc").alias("valeur_fonciere"), "vendu", *more, "_dcnt")
+
+    def salvaged_parcels(self) -> DataFrame:
+        """All sound parcels whose date parses, ``recovered`` if they come after their answer's stop.
+
+        Nodes below a failing element are never expanded, so every valid parcel row counts.
+        """
+        sound = self.nodes.where(F.col("parcel_pos").isNotNull() & F.col("p_is_object") & F.col("p_error").isNull())
+        stopped = ~self._before_stop(_position(*[F.col(c) for c in POSITIONS]))
+        return self._dated(sound.withColumn("recovered", stopped), "recovered")
+
+    def removed_elements(self) -> DataFrame:
+        """What salvaging removes: ANSWER, path and field of failing, non-object and undated elements.
+
+        ``field`` is ``object`` for dispositions and parcels that are no objects, and
+        ``date`` for features whose date is impossible.
+        """
+        f, dp, pp = (F.col(c) for c in POSITIONS)
+
+        def removed(path: Column, field: Column) -> Column:
+            return F.struct(path.alias("path"), field.alias("field"))
+
+        reason = (F.when(F.col("_err").isNotNull(), removed(F.col("_err.path"), F.col("_err.field")))
+                  .when(dp.isNotNull() & ~F.col("d_is_object"), removed(_path(f, dp), F.lit("object")))
+                  .when(pp.isNotNull() & ~F.col("p_is_object"), removed(_path(f, dp, pp), F.lit("object"))))
+        failing = self.nodes.select(*ANSWER, reason.alias("_r")).where(F.col("_r").isNotNull())
+        undated = (self.nodes.where(F.col("body_ok") & F.col("f_error").isNull()
+                                    & parse_date(F.col("datemut_text")).isNull())
+                   .select(*ANSWER, _path(f).alias("path"), F.lit("date").alias("field")).distinct())
+        return failing.select(*ANSWER, "_r.path", "_r.field").unionByName(undated)
 
     def date_rejects(self) -> DataFrame:
         rows = self.emitted_parcels().where(parse_date(F.col("datemut_text")).isNull())

@@ -34,11 +34,15 @@ def outcome(status: Column, body: Column) -> Column:
             .otherwise("drop"))
 
 
+def refused_surface(status: Column, body: Column) -> Column:
+    """The surface in km2 that a split message names, else NULL."""
+    return F.when(is_split(status, body), F.regexp_extract(body, SURFACE_NUMBER, 1).try_cast("double"))
+
+
 def response_classify(responses: DataFrame) -> DataFrame:
     """Every distinct log row with its outcome and, for splits, the reported surface."""
     rows = responses.dropDuplicates()
-    surface = F.when(is_split(F.col("status"), F.col("body")),
-                     F.regexp_extract("body", SURFACE_NUMBER, 1).try_cast("double"))
+    surface = refused_surface(F.col("status"), F.col("body"))
     return rows.select(*TILE, "attempt", "status",
                        outcome(F.col("status"), F.col("body")).alias("outcome"),
                        surface.alias("surface_km2"), "received_at", "body")

@@ -4,7 +4,8 @@ A transport turns a DataFrame of requests ``(zone_id, tile_path, attempt,
 geometry)`` into the same rows with ``status``, ``body`` and ``received_at``.
 Network errors have a NULL status and the error text as body. Answers are
 written to storage by the caller before they are used, because a Python
-source runs again on every action and would spend quota twice.
+source runs again on every action and would spend quota twice. A journal also
+keeps single answers, for tasks that die before theirs are written.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.sources.journal import RequestJournal
+
 # Fixed search bounds sent with every request: price at most 1e17, dates
 # strictly before 2025-08-15, and no buffer around the polygon.
 SEARCH_FILTERS = (
@@ -46,9 +52,10 @@ class Transport:
 class HttpTransport(Transport):
     """POSTs ``{"geojson": geometry}`` for each tile to ``{base_url}/{key}/{endpoint}``.
 
-    ``max_in_flight`` bounds the number of requests open at once: requests
-    are spread over that many partitions and each task sends its requests
-    one after the other. The key never appears in a table or message.
+    At most ``max_in_flight`` requests are open at once: each task keeps its
+    share of them open and hands every answer on as it arrives. With a
+    ``journal``, answers that an earlier attempt of a task or run received are
+    taken from there. The key never appears in a table, file or message.
     """
 
     base_url: str
@@ -57,6 +64,8 @@ class HttpTransport(Transport):
     filters: tuple = SEARCH_FILTERS
     max_in_flight: int = MAX_IN_FLIGHT
     timeout_s: float = 120.0
+    journal: RequestJournal | None = None
+    opener: Callable = urllib.request.urlopen
     headers: dict = field(default_factory=lambda: {"Content-Type": "application/json",
                                                    "accept": "application/json"})
 
@@ -64,23 +73,39 @@ class HttpTransport(Transport):
         return (f"{self.base_url.rstrip('/')}/{self.api_key}/{self.endpoint}?"
                 + urllib.parse.urlencode(list(self.filters)))
 
+    def _ask(self, request) -> pd.DataFrame:
+        key = (request.zone_id, request.tile_path, int(request.attempt))
+        known = self.journal.answer_to(key) if self.journal else None
+        if known is None:
+            if self.journal:
+                self.journal.sending(key)
+            known = post_geometry(self.request_url(), dict(self.headers), request.geometry, self.timeout_s,
+                                  self.api_key, self.opener)
+            if self.journal and known[0] is not None:
+                self.journal.answered(key, *known)
+        status, body, received_at = known
+        return pd.DataFrame({"zone_id": [key[0]], "tile_path": [key[1]], "attempt": [key[2]],
+                             "status": pd.array([status], dtype="Int32"), "body": [body],
+                             "received_at": [received_at]})
+
     def fetch(self, requests: DataFrame) -> DataFrame:
-        url = self.request_url()
-        headers = dict(self.headers)
-        timeout = self.timeout_s
-        secret = self.api_key
+        tasks = min(self.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)
 
         def send(batches):
-            for pdf in batches:
-                for request in pdf.itertuples():
-                    # Bodies are large: hand each answer on before sending the next request.
-                    status, body, received_at = post_geometry(url, headers, request.geometry, timeout, secret)
-                    yield pd.DataFrame({"zone_id": [request.zone_id], "tile_path": [request.tile_path],
-                                        "attempt": [request.attempt], "status": pd.array([status], dtype="Int32"),
-                                        "body": [body], "received_at": [received_at]})
-
-        spread = requests.repartition(self.max_in_flight)
-        return spread.mapInPandas(send, ANSWER_SCHEMA)
+            number = TaskContext.get().partitionId()
+            share = self.max_in_flight // tasks + (number < self.max_in_flight % tasks)
+            with ThreadPoolExecutor(share) as pool:
+                open_ = set()
+                for request in (row for pdf in batches for row in pdf.itertuples(index=False)):
+                    if len(open_) == share:
+                        done, open_ = wait(open_, return_when=FIRST_COMPLETED)
+                        yield from (answer.result() for answer in done)
+                    open_.add(pool.submit(self._ask, request))
+                while open_:
+                    done, open_ = wait(open_, return_when=FIRST_COMPLETED)
+                    yield from (answer.result() for answer in done)
+
+        return requests.repartition(tasks).mapInPandas(send, ANSWER_SCHEMA)
 
 
 def post_geometry(url: str, headers: dict, geometry: str, timeout: float, secret: str,
@@ -88,15 +113,18 @@ def post_geometry(url: str, headers: dict, geometry: str, timeout: float, secret
     """POST ``{"geojson": geometry}``; returns (status, body, received_at).
 
     HTTP errors keep their status and body; a network error or an answer that
-    was cut off has no status and the error's text as body, with the key removed.
+    was cut off, also that of an HTTP error, has no status and the error's text
+    as body, with the key removed.
     """
     payload = json.dumps({"geojson": json.loads(geometry)}).encode()
     req = urllib.request.Request(url, data=payload, headers=headers, method="POST")
     try:
-        with opener(req, timeout=timeout) as resp:
-            status, body = resp.status, resp.read().decode("utf-8", "replace")
-    except urllib.error.HTTPError as err:
-        status, body = err.code, err.read().decode("utf-8", "replace")
+        try:
+            with opener(req, timeout=timeout) as resp:
+                status, body = resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            with err:
+                status, body = err.code, err.read().decode("utf-8", "replace")
     except (urllib.error.URLError, http.client.HTTPException, OSError) as err:
         status, body = None, str(err).replace(secret, "***")
     return status, body, dt.datetime.now(dt.timezone.utc)

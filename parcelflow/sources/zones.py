@@ -8,13 +8,37 @@ the rest of the folder.
 
 from __future__ import annotations
 
+import json
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from parcelflow.functions import json as J
 
+# Stands around the digits of numbers while a document is parsed, so that they stay as written.
+_AS_WRITTEN = "\x01"
+
+
+def _number(digits: str) -> str:
+    return f"{_AS_WRITTEN}{digits}{_AS_WRITTEN}"
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _exact_geometries(contents: pd.Series) -> pd.Series:
+    """The geometry object of each feature as compact text with its numbers as in the file.
+
+    Spark's own JSON functions write numbers anew: ``1.10`` becomes ``1.1``.
+    """
+    def compact(feature) -> str | None:
+        geometry = feature.get("geometry") if isinstance(feature, dict) else None
+        return re.sub(r'"\\u0001([^"]*)\\u0001"', r"\1", json.dumps(geometry, ensure_ascii=False, separators=(",", ":")))
+
+    return pd.Series([text and [compact(f) for f in json.loads(text, parse_float=_number, parse_int=_number)["features"]]
+                      for text in contents], dtype=object)
+
 
 def read_zone_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file directly inside ``folder``, whatever its extension: (file_name, content).
@@ -41,7 +65,8 @@ def _features(zone_files: DataFrame) -> DataFrame:
     # Raw text of each feature, keys and numbers as written in the file.
     raw = F.from_json("content", "struct<features: array<string>>")["features"]
     return zone_files.select("file_name", file_ok.alias("file_ok"),
-                             F.when(file_ok, raw).alias("_raw"))
+                             F.arrays_zip(F.when(file_ok, raw).alias("text"),
+                                          _exact_geometries(F.when(file_ok, F.col("content"))).alias("geometry")).alias("_raw"))
 
 
 def scan_zones(zone_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,14 +81,15 @@ def scan_zones(zone_files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("string").alias("tile_path"), F.col("file_name").alias("path"),
         F.lit("file is not a JSON object with a features array").alias("reason"))
     feats = files.where("file_ok").select(
-        "file_name", F.posexplode("_raw").alias("feature_pos", "_text"))
+        "file_name", F.posexplode("_raw").alias("feature_pos", "_f")).select(
+        "file_name", "feature_pos", F.col("_f.text").alias("_text"), F.col("_f.geometry").alias("geometry"))
     fv = F.try_parse_json("_text")
     geometry_ok = J.is_object(J.get(fv, "$.geometry"))
     feats = feats.select(
         F.concat("file_name", F.lit("#"), F.col("feature_pos").cast("string")).alias("zone_id"),
         F.col("file_name").alias("source_file"), "feature_pos",
         J.is_object(fv).alias("_is_obj"), geometry_ok.alias("_geom_ok"),
-        F.get_json_object("_text", "$.geometry").alias("geometry"))
+        "geometry")
     zones = feats.where(F.col("_is_obj") & F.col("_geom_ok")).select(
         "zone_id", "source_file", "feature_pos",
         F.get_json_object("geometry", "$.type").alias("geometry_type"), "geometry")

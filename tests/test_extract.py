@@ -133,7 +133,7 @@ def test_flattening_stages_every_run_and_replaces_it(spark, sf_small, scratch_di
         assert mutations.count() == rows.count() > 0
         assert classes.count() == jobs.flatten_classes_to_staging(spark, sf_small).count()
         assert mutations.select("run_id", "idg").distinct().count() == rows.count()
-        rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
+        rejects = extract.read_rejects(spark, scratch_dir)
         assert rejects.count() == jobs.flatten_rejects(spark, sf_small).count()
     assert {r.run_id for r in mutations.select("run_id").distinct().collect()} <= runs
 

@@ -1,9 +1,15 @@
 import http.client
 import io
 import json
+import os
+import time
 import urllib.error
+import uuid
+
+import pytest
 
 from parcelflow.sources.fetch import SEARCH_FILTERS, HttpTransport, post_geometry
+from parcelflow.sources.journal import RequestJournal
 
 GEOMETRY = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]})
 
@@ -64,3 +70,72 @@ def test_cut_off_answer_is_a_network_error():
         raise http.client.IncompleteRead(b"{")
 
     assert post_geometry("https://x/k/e", {}, GEOMETRY, 5, "k", cut)[0] is None
+
+
+def test_cut_off_error_answer_is_a_network_error():
+    class Cut(io.BytesIO):
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"{")
+
+    def refuse(req, timeout):
+        raise urllib.error.HTTPError(req.full_url, 403, "Forbidden", {}, Cut())
+
+    assert post_geometry("https://x/k/e", {}, GEOMETRY, 5, "k", refuse)[0] is None
+
+
+def _requests(spark, n):
+    return spark.range(n).selectExpr("concat('z', id) AS zone_id", "'' AS tile_path", "1 AS attempt",
+                                     f"'{GEOMETRY}' AS geometry")
+
+
+class SlowService:
+    """Answers after a while and notes in a folder when each request was open."""
+
+    def __init__(self, folder, seconds=0.0, dies_at=None):
+        self.folder, self.seconds, self.dies_at = folder, seconds, dies_at
+
+    def __call__(self, req, timeout):
+        began = time.time()
+        if self.dies_at is not None and len(os.listdir(self.folder)) >= self.dies_at:
+            os._exit(1)
+        time.sleep(self.seconds)
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as file:
+            file.write(f"{began} {time.time()}")
+        return _Answer(200, '{"features": []}')
+
+
+def test_requests_are_open_in_parallel_up_to_the_limit(spark, scratch_dir):
+    transport = HttpTransport("https://x", "k", max_in_flight=30, opener=SlowService(scratch_dir, 0.5))
+    answers = transport.fetch(_requests(spark, 200)).collect()
+    assert {r.zone_id for r in answers} == {f"z{i}" for i in range(200)} and {r.status for r in answers} == {200}
+    events = []
+    for name in os.listdir(scratch_dir):
+        began, ended = map(float, open(os.path.join(scratch_dir, name)).read().split())
+        events += [(began, 1), (ended, -1)]
+    in_flight = most = 0
+    for _, change in sorted(events):
+        in_flight += change
+        most = max(most, in_flight)
+    assert 20 <= most <= 30
+
+
+def test_restarted_fetch_sends_no_answered_request_again(spark, tmp_path):
+    (tmp_path / "calls").mkdir()
+    journal, calls = RequestJournal(str(tmp_path / "journal")), str(tmp_path / "calls")
+
+    def fetch(service):
+        return HttpTransport("https://x", "k", max_in_flight=8, opener=service, journal=journal).fetch(
+            _requests(spark, 60)).collect()
+
+    with pytest.raises(Exception):
+        fetch(SlowService(calls, 0.02, dies_at=25))
+    answered = len(os.listdir(tmp_path / "journal" / "answered"))
+    ledger = journal.requests(spark)
+    assert 0 < ledger.where("answered_at IS NOT NULL").count() <= answered <= ledger.count() < 60
+    sent_before = len(os.listdir(calls))
+    assert len(fetch(SlowService(calls))) == 60
+    # An answer that came as its task died may not have been recorded; those few are asked again.
+    done = journal.requests(spark)
+    assert done.count() == done.where("answered_at IS NOT NULL").count() == 60
+    assert len(os.listdir(calls)) - sent_before == 60 - answered
+    assert len(fetch(SlowService(calls, dies_at=0))) == 60
