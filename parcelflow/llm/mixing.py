@@ -25,10 +25,13 @@ def source_targets(sizes: DataFrame, weights: Column, most_epochs: int = 3) -> D
     The sources share the total of all sizes by weight. A target stops at
     ``most_epochs`` times its source's size, and the others share the excess by
     weight. So sources stop in the order of size per weight, and the first
-    that need not stop gives the common rate of all later ones.
+    that need not stop gives the common rate of all later ones. Sources without
+    words come first and get nothing.
     """
-    ranked = sizes.withColumn("_weight", weights).withColumn("_cap", F.col("source_size") * most_epochs)
-    order = Window.orderBy(F.col("_cap") / F.col("_weight"), F.col("source").asc_nulls_last())
+    ranked = (sizes.withColumn("_weight", weights).withColumn("_cap", F.col("source_size") * most_epochs)
+              .withColumn("_at", F.row_number().over(Window.orderBy(
+                  F.col("_cap") / F.col("_weight"), F.col("source").asc_nulls_last()))))
+    order = Window.orderBy("_at")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     rated = (ranked
@@ -38,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Column, most_epochs: int = 3) -> D
                          - F.coalesce(F.sum("_weight").over(before), F.lit(0)))
              .withColumn("_rate", F.col("_left") / F.col("_weights"))
              .withColumn("_open", F.col("_rate") * F.col("_weight") < F.col("_cap")))
-    rate = F.min(F.when(F.col("_open"), F.struct(F.col("_cap") / F.col("_weight"), "source", "_rate"))).over(everything)
+    rate = F.min(F.when(F.col("_open"), F.struct("_at", "_rate"))).over(everything)
     return (rated.withColumn("_common", rate["_rate"])
             .withColumn("target", F.least(F.col("_cap").cast("double"),
                                           F.coalesce(F.col("_common") * F.col("_weight"), F.col("_cap").cast("double"))))
@@ -71,13 +74,14 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs:
                                    .cast("long").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("key"), *row),
                   "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
-    budgets = (source_targets(totals, cycling_weights(weights), most_epochs)
+    # Read back from a file, the table has an exact size, by which Spark decides whether to broadcast it.
+    budgets = saved(source_targets(totals, cycling_weights(weights), most_epochs)
                .withColumn("_budget", F.round("target").cast("long"))
                .withColumn("_epochs", F.when(F.col("source_size") > 0, F.expr("_budget div source_size")).otherwise(0))
                .withColumn("_rest", F.col("_budget") - F.col("_epochs") * F.col("source_size"))
-               .withColumn("_ranges", F.ceil(F.col("_rows") / RANGE_ROWS)))
+               .withColumn("_ranges", F.ceil(F.col("_rows") / RANGE_ROWS)), "source-budgets")
     same_source = F.col("source").eqNullSafe(F.col("_of"))
-    in_range = (sized.join(F.broadcast(budgets.withColumnRenamed("source", "_of")), same_source)
+    in_range = (sized.join(budgets.withColumnRenamed("source", "_of"), same_source)
                 .withColumn("_range", F.floor((F.shiftrightunsigned("key", 32) / F.lit(float(1 << 32))) * F.col("_ranges"))))
     starts = (in_range.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
               .withColumn("_start", F.sum("_sum").over(Window.partitionBy("source").orderBy("_range")) - F.col("_sum"))
