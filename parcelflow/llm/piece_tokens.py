@@ -4,15 +4,17 @@ A text starts as single characters. An agenda holds every pair of neighbours who
 union is a piece of the vocabulary, the best score first and the leftmost of
 equals; the pair on top is joined and makes new pairs with its neighbours, until
 none is left. Characters outside the vocabulary become their UTF-8 bytes.
-No piece of the usual vocabularies continues past the end of a word, so words are
-merged one by one and frequent ones only once. The words that are new in an Arrow
-batch are compared with the ``sentencepiece`` library before they are used.
+No piece of the usual vocabularies continues past the end of a word, so words and the
+signs between them are merged one by one and frequent ones only once. Those that are
+new in an Arrow batch are compared with the ``sentencepiece`` library before they are
+used.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"          # how a vocabulary writes a blank
+# Ways to cut a text, finest first: at signs, at blanks only, or not at all.
+UNITS = (f"{SPACE}*(?:[^\\W_²]+|(?:[^\\w{SPACE}]|[_²])+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
 KEPT_WORDS = 1 << 19      # merged words remembered by a worker
 FEW_SYMBOLS = 40
 RESULT = "ids array<int>, decoded string"
@@ -59,17 +63,18 @@ class MergeVocabulary:
 
     @cached_property
     def _units(self) -> re.Pattern:
-        """Parts of a text that no piece can bridge: words with the blanks before them."""
-        bridged = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._tables[0])
-        return re.compile("(?s).+" if bridged else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        """Matches the parts of a text that no piece can bridge, since each piece lies within one."""
+        patterns = map(re.compile, UNITS)
+        return next(p for p in patterns if all(map(p.fullmatch, self._tables[0])))
 
     def _merge(self, unit: str) -> list[int]:
         known = self._tables[1]
         symbols = self._join_few(list(unit)) if len(unit) <= FEW_SYMBOLS else self._join_many(list(unit))
-        ids = []
-        for symbol in symbols:
-            ids.extend([known[symbol]] if symbol in known else [known[b] for b in symbol.encode()])
-        return ids
+        try:
+            return [known[symbol] for symbol in symbols]
+        except KeyError:
+            return [i for symbol in symbols for i in (
+                [known[symbol]] if symbol in known else [known[b] for b in symbol.encode()])]
 
     def _join_few(self, symbols: list[str]) -> list[str]:
         """The agenda of a short word is a plain list, whose smallest entry is found by looking at all."""
@@ -77,12 +82,13 @@ class MergeVocabulary:
         agenda = [rank(left + right, inf) for left, right in pairwise(symbols)]
         while agenda and (best := min(agenda)) < inf:
             at = agenda.index(best)
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            joined = symbols[at] + symbols.pop(at + 1)
+            symbols[at] = joined
             del agenda[at]
             if at:
-                agenda[at - 1] = rank(symbols[at - 1] + symbols[at], inf)
+                agenda[at - 1] = rank(symbols[at - 1] + joined, inf)
             if at < len(agenda):
-                agenda[at] = rank(symbols[at] + symbols[at + 1], inf)
+                agenda[at] = rank(joined + symbols[at + 1], inf)
         return symbols
 
     def _join_many(self, symbols: list[str]) -> list[str]:
@@ -117,16 +123,16 @@ class MergeVocabulary:
         split = [self._units.findall(self.library.normalize(text)) for text in texts]
         if len(self._merged) > KEPT_WORDS:
             self._merged.clear()
-        # A blank alone is an empty text to the library.
-        self._merged[SPACE] = np.array(self._merge(SPACE), np.int32).tobytes()
         new = list(set(chain.from_iterable(split)).difference(self._merged))
         ids = [self._merge(unit) for unit in new]
-        # The library puts the first blank before a text itself.
-        alone = [unit.removeprefix(SPACE) for unit in new]
-        if ids != self.library.encode(alone, num_threads=1) or any(
-                self.decode(own) != text for own, text in zip(ids, self.library.decode(ids, num_threads=1))):
+        # The library puts a blank before a text. A line feed, which no piece holds, keeps it away from the word.
+        start, surface = self.library.encode("\n"), self._tables[2].__getitem__
+        whole = [start + own for own in ids]
+        read = b"\0\n".join([b"", *(b"".join(map(surface, own)) for own in ids)])
+        if whole != self.library.encode(["\n" + unit for unit in new], num_threads=1) or read != "\0".join(
+                ["", *self.library.decode(whole, num_threads=1)]).encode():
             raise ValueError("texts are encoded or decoded differently by the sentencepiece library")
-        self._merged.update((unit, np.array(own, np.int32).tobytes()) for unit, own in zip(new, ids))
+        self._merged.update((unit, array("i", own).tobytes()) for unit, own in zip(new, ids))
         return [np.frombuffer(b"".join(map(self._merged.__getitem__, units)), np.int32) for units in split]
 
     def decode(self, ids: list[int]) -> str:
