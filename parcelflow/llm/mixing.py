@@ -83,9 +83,9 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs:
     same_source = F.col("source").eqNullSafe(F.col("_of"))
     in_range = (sized.join(budgets.withColumnRenamed("source", "_of"), same_source)
                 .withColumn("_range", F.floor((F.shiftrightunsigned("key", 32) / F.lit(float(1 << 32))) * F.col("_ranges"))))
-    starts = (in_range.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
+    starts = saved(in_range.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
               .withColumn("_start", F.sum("_sum").over(Window.partitionBy("source").orderBy("_range")) - F.col("_sum"))
-              .select(F.col("source").alias("_of2"), F.col("_range").alias("_range2"), "_start"))
+              .select(F.col("source").alias("_of2"), F.col("_range").alias("_range2"), "_start"), "range-starts")
     inside = (Window.partitionBy("source", "_range")
               .orderBy("key", "doc_id", "size", *(F.xxhash64(c) for c in row))
               .rowsBetween(Window.unboundedPreceding, 0))
