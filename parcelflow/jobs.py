@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, markets,
                                   models, names, overlaps, passes, profile, quality, resales, tile_plans, tiles)
-from parcelflow.plans import consolidate, extract, pipeline
+from parcelflow.plans import consolidate, extract, pipeline, quality_counts
 from parcelflow.session import checkpoint_dir, configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
 from parcelflow.sources.fetch import LogReplayTransport
@@ -130,6 +130,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(*_staged(spark, data_dir))
 
 
+def incremental_quality_report(spark: SparkSession, data_dir: str, counts_dir: str | None = None) -> DataFrame:
+    """Add the runs to the saved counts one by one, each reading only its own rows; report all of them."""
+    folder = counts_dir or scratch_path(spark, "quality_counts")
+    tables = _staged(spark, data_dir)
+    runs = tables[0].select("run_id").union(tables[1].select("run_id")).distinct()
+    for run in runs.orderBy("run_id").collect():
+        quality_counts.add_batches(*[table.where(F.col("run_id").eqNullSafe(F.lit(run.run_id))) for table in tables], folder)
+    return quality_counts.report(spark, folder)
+
+
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_check(*_staged(spark, data_dir))
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.operators.id_sets import repeated_ids, rows_without_parent
+
 # Required (NOT NULL) columns of the curated tables.
 MUTATIONS_REQUIRED = ("idg", "idpar", "idmutation", "vefa", "datemut", "valeur_fonciere")
 CLASSES_REQUIRED = ("idg", "libelle", "surface")
@@ -51,6 +53,12 @@ def strict_positive_violation(col: Column) -> Column:
     return col < 1.0
 
 
+def violation(check: str, col: Column, argument: int | None = None) -> Column:
+    """Whether a value fails a declared test that looks at single rows."""
+    return {"not_null": lambda: not_null_violation(col), "strict_positive": lambda: strict_positive_violation(col),
+            "text_length": lambda: text_length_violation(col, argument)}[check]()
+
+
 def check_not_null(mutations: DataFrame, column: str = "codepostal") -> DataFrame:
     return mutations.where(not_null_violation(F.col(column))).select("run_id", "idg")
 
@@ -85,13 +93,8 @@ def _declared_failures(table: str, df: DataFrame, group: Sequence[str]) -> DataF
     tests = [t for t in DECLARED_TESTS if t[0] == table]
     counted = []
     for _, column, check, arg in tests:
-        col = F.col(column)
-        if check == "not_null":
-            counted.append((column, check, F.count_if(not_null_violation(col))))
-        elif check == "text_length":
-            counted.append((column, check, F.count_if(text_length_violation(col, arg))))
-        elif check == "strict_positive":
-            counted.append((column, check, F.count_if(strict_positive_violation(col))))
+        if check != "unique":
+            counted.append((column, check, F.count_if(violation(check, F.col(column), arg))))
     aggs = [expr.alias(f"{c}|{k}") for c, k, expr in counted]
     wide = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
     stack = F.explode(F.array(*[
@@ -151,16 +154,12 @@ def constraint_check(mutations: DataFrame, classes: DataFrame) -> DataFrame:
     runs = mutations.select("run_id").distinct()
     m_nulls = mutations.groupBy("run_id").agg(*[
         F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in MUTATIONS_REQUIRED])
-    repeated = (mutations.where(F.col("idg").isNotNull()).groupBy("run_id", "idg").count()
-                .where(F.col("count") > 1).groupBy("run_id")
-                .agg(F.count(F.lit(1)).alias("idg_repeated")))
+    repeated = repeated_ids(mutations, "run_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("idg_repeated"))
     c_nulls = classes.groupBy("run_id").agg(*[
         F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CLASSES_REQUIRED])
     parent_batches = mutations.select("run_id", "batch").distinct()
-    parent_ids = mutations.select("run_id", "idg").distinct()
-    orphans = (classes.join(parent_batches, ["run_id", "batch"], "left_semi")
-               .join(parent_ids, ["run_id", "idg"], "left_anti")
-               .groupBy("run_id").agg(F.count(F.lit(1)).alias("orphan_class")))
+    orphans = (rows_without_parent(classes.select("run_id", "batch", "idg"), mutations, "run_id")
+               .join(parent_batches, ["run_id", "batch"], "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("orphan_class")))
     wide = (runs.join(m_nulls, "run_id", "left").join(repeated, "run_id", "left")
             .join(c_nulls.select("run_id", *[F.col(f"null_{c}").alias(f"c_null_{c}")
                                              for c in CLASSES_REQUIRED]), "run_id", "left")
@@ -179,9 +178,7 @@ def constraint_check(mutations: DataFrame, classes: DataFrame) -> DataFrame:
 
 def foreign_key_check(mutations: DataFrame, classes: DataFrame) -> DataFrame:
     """Class rows (repeats kept) with no parent row of the same run and idg."""
-    parents = mutations.select("run_id", "idg").distinct()
-    return (classes.join(parents, ["run_id", "idg"], "left_anti")
-            .select("run_id", "batch", "idg", "libelle", "surface"))
+    return rows_without_parent(classes.select("run_id", "batch", "idg", "libelle", "surface"), mutations, "run_id")
 
 
 def cast_overflow_rows(mutations: DataFrame, classes: DataFrame) -> DataFrame:
