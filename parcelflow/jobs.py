@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import (analytics, approx, dedupe, flatten, geometry, graph, history, markets,
-                                  models, names, overlaps, passes, profile, quality, resales, tile_plans, tiles)
+from parcelflow.operators import (analytics, approx, current_sales, dedupe, flatten, geometry, graph, history,
+                                  markets, models, names, overlaps, passes, price_index, profile, quality, resales,
+                                  revisions, tile_plans, tiles)
 from parcelflow.plans import consolidate, extract, pipeline, quality_counts
 from parcelflow.session import checkpoint_dir, configure, scratch_path
 from parcelflow.sources.current_table import merge_into_current, read_current
@@ -560,3 +561,21 @@ def request_journal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return overlaps.zone_overlaps(_zone_files(spark, data_dir))
+
+
+def rebuild_current_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current sales and the zones without a complete pass to ``out_dir``; return the sales."""
+    out = out_dir or scratch_path(spark, "current_sales")
+    sales, zones = current_sales.rebuild_current_sales(
+        _responses(spark, data_dir), _read(spark, data_dir, TILE_REQUESTS), f"{out}/answered_tiles.parquet")
+    zones.write.mode("overwrite").parquet(f"{out}/incomplete_zones.parquet")
+    sales.write.mode("overwrite").parquet(f"{out}/sales.parquet")
+    return spark.read.parquet(f"{out}/sales.parquet")
+
+
+def published_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.published_figure_revisions(_mutations(spark, data_dir))
+
+
+def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index.like_for_like_price_index(*_staged(spark, data_dir))

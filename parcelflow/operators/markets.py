@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.operators.analytics import priced_transactions
@@ -59,6 +59,11 @@ def market_cube(mutations: DataFrame, classes: DataFrame) -> DataFrame:
                  F.sum("allocated_price").alias("value"), F.sum("land_m2").alias("land_m2")))
 
 
+def size_class(land: Column) -> Column:
+    """0 for the smallest properties, one more for each limit in ``SIZE_CLASSES`` that the land reaches."""
+    return sum((F.round(land, 2) >= limit).cast("int") for limit in SIZE_CLASSES)
+
+
 def comparable_sales(mutations: DataFrame, classes: DataFrame, most: int = 5,
                      least: int = 3) -> DataFrame:
     """What each sold property was worth by the latest comparable sales before it.
@@ -67,8 +72,7 @@ def comparable_sales(mutations: DataFrame, classes: DataFrame, most: int = 5,
     at most two years back. Each period is handled on its own: the last sales
     of a period are copied to the periods that can still look back to them.
     """
-    land = F.round("land_m2", 2)
-    size = sum((land >= limit).cast("int") for limit in SIZE_CLASSES)
+    size = size_class(F.col("land_m2"))
     day = F.unix_date("datemut")
     sales = priced_transactions(mutations, classes).select(
         "idmutation", "commune_key", "typologie", size.alias("size"), day.alias("day"),
