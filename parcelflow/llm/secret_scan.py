@@ -9,8 +9,10 @@ first, by the log of the likelihood ratio.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,21 +30,28 @@ _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
 _SYMBOLS = 96   # printable ASCII; any other character is the last symbol
 
 
-def known_forms(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of each match, in order; kinds count as listed in ``KINDS``."""
+def _known(text: str) -> list[tuple[int, int, int, str]]:
+    """(start, kind, end, secret) of each match, in order; the secret leaves out an assignment's keyword."""
     found = []
     lowered = text.lower()
     if any(word in lowered for word in _KEYWORDS):
-        found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
+        found += [(m.start(), 0, m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     if "AKIA" in text:
-        found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
-    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+        found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
+    found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     return sorted(found)
 
 
+def known_forms(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of each match, in order; kinds count as listed in ``KINDS``."""
+    return [match[:3] for match in _known(text)]
+
+
 def _outside(pattern: re.Pattern, text: str, spans: list[tuple[int, int, int]]) -> list[re.Match]:
-    return [m for m in pattern.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, _, end in spans)]
+    """Matches that touch none of ``spans``, which are in order of their starts."""
+    starts = [start for start, _, _ in spans]
+    reach = [0, *accumulate((end for _, _, end in spans), max)]   # how far the first n spans reach
+    return [m for m in pattern.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
 
 
 def _transitions(token: str) -> np.ndarray:
@@ -80,9 +89,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = 20_000) -> DataF
         for batch in batches:
             samples, random = [], []
             for text in batch.column(0).to_pylist():
-                spans = known_forms(text or "")
-                values = [text[start:end].rpartition("=")[2].strip(" \"'") for start, _, end in spans]
-                words = [m[0] for m in _outside(_IDENTIFIER, text or "", spans)]
+                known = _known(text or "")
+                values = [secret for *_, secret in known]
+                words = [m[0] for m in _outside(_IDENTIFIER, text or "", [match[:3] for match in known])]
                 samples += values + words
                 random += [True] * len(values) + [False] * len(words)
             yield pa.RecordBatch.from_arrays([pa.array(samples, pa.string()), pa.array(random, pa.bool_())],
