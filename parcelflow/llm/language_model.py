@@ -190,9 +190,11 @@ def _numbered(asked: list[np.ndarray], parents: pd.Series) -> int:
     return len(distinct)
 
 
-def _answer(questions: pd.DataFrame) -> pd.DataFrame:
+def _answer(questions: pd.DataFrame, width: type = np.uint64) -> pd.DataFrame:
     """Add up the counts of one owner's keys in a trie level and answer every block.
 
+    Word counts are answered as numbers of type ``width``.
+
     One more row, without a block, has the sums for the whole corpus: tokens and
     distinct words.
     """
@@ -205,7 +207,7 @@ def _answer(questions: pd.DataFrame) -> pd.DataFrame:
     del place, added
     seen = totals > 0
     level, counts = TrieLevel(keys[seen], n_parents), totals[seen]
-    values = np.append(counts.astype(np.uint32) if words else quantise(counts), 0).astype(np.uint32 if words else np.uint8)
+    values = np.append(counts if words else quantise(counts), 0).astype(width if words else np.uint8)
     answers = [values[level.find(a)].tobytes() for a in asked]   # -1 is the zero at the end
     out = questions[["owner", "block", "level"]].assign(values=answers, tokens=0, distinct=0)
     if words:
@@ -227,8 +229,9 @@ def score_texts(documents: DataFrame, training: Column, weight: float = 2.0) ->
     blocks = saved(_tokenised_blocks(documents, F.coalesce(training, F.lit(False))), "token-blocks")
     tokens = blocks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
     owner_bits = max(2, ceil(log2(max(1, tokens / OWNER_TOKENS))))
+    width = np.uint32 if tokens < 1 << 32 else np.uint64   # no word is counted more often than there are tokens
     answers = saved(_questions(blocks, owner_bits).groupBy("owner", "level").applyInPandas(
-        _answer, "owner long, block long, level int, values binary, tokens long, distinct long"), "trie-answers")
+        lambda questions: _answer(questions, width), "owner long, block long, level int, values binary, tokens long, distinct long"), "trie-answers")
     known, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
     known, distinct = known or 0, distinct or 0
     replies = (answers.where(F.col("block").isNotNull()).groupBy("block")
@@ -238,7 +241,7 @@ def score_texts(documents: DataFrame, training: Column, weight: float = 2.0) ->
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row, owner_bits)
-                counts = np.frombuffer(b"".join(r["values"] for r in row["replies"] if r["level"] == 1), np.uint32)
+                counts = np.frombuffer(b"".join(r["values"] for r in row["replies"] if r["level"] == 1), width)
                 pairs = restore(np.frombuffer(b"".join(r["values"] for r in row["replies"] if r["level"] == 2), np.uint8))
                 count = counts[block.tokens].astype(np.float64)
                 alone = (count + 1) / (known + distinct + 1)
