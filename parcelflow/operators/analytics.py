@@ -74,19 +74,12 @@ def monthly_sales_by_commune(mutations: DataFrame, classes: DataFrame) -> DataFr
 def rolling_12m_median_price(mutations: DataFrame, classes: DataFrame) -> DataFrame:
     """Per commune and month with sales: median price over that month and the 11 before.
 
-    Each transaction is copied to the 12 months whose window contains it;
+    Each transaction counts in the 12 months whose window contains it;
     months without sales of their own are dropped and the median is exact.
     """
     tx = _monthly(mutations, classes).select("commune_key", "month", "price")
-    # Offset 0 marks a month's own sales: months without any are not reported,
-    # which needs no second pass over the transactions.
-    spread = tx.select("commune_key", "price", "month",
-                       F.explode(F.sequence(F.lit(0), F.lit(11))).alias("_k"))
-    spread = spread.select("commune_key", "price",
-                           F.add_months("month", F.col("_k")).alias("month"),
-                           (F.col("_k") == 0).alias("_own"))
-    return grouped_median(spread, ["commune_key", "month"], "price", "median_price",
-                          keep_if_any="_own")
+    return grouped_median(tx, ["commune_key", "month"], "price", "median_price", also_in=(
+        "month", lambda month: F.transform(F.sequence(F.lit(0), F.lit(11)), lambda k: F.add_months(month, k))))
 
 
 def land_use_mix_by_commune(mutations: DataFrame, classes: DataFrame) -> DataFrame:
