@@ -235,7 +235,8 @@ class Walk:
             ("parcvendue", F.col("vendu").isNull()),
             ("adresses", ~F.col("address_ok")),
         ])
-        parc = parc.withColumn("p_error", F.when(F.col("p_is_object"), p_error))
+        parc = (parc.withColumn("p_error", F.when(F.col("p_is_object"), p_error))
+                .withColumn("_dcnt", class_entries(F.col("_dcnt"))))
         f, dp, pp = F.col("feature_pos"), F.col("disposition_pos"), F.col("parcel_pos")
         neg = F.lit(-1)
         error = (
@@ -329,20 +330,23 @@ def structural_levels(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     return features, dispositions, parcel_rows(dispositions)
 
 
+def class_entries(dcnt: Column) -> Column:
+    """The valid land-use entries of ``dcnt``: objects with a string ``libregroupement`` and a number ``surface >= 1``.
+
+    Typed values are a fraction of the JSON elements' size: each of those carries the
+    field names of its whole answer.
+    """
+    def entry(c: Column, position: Column) -> Column:
+        surface, libelle = J.get(c, "$.surface"), J.as_string(J.get(c, "$.libregroupement"))
+        return F.when(J.is_object(c) & libelle.isNotNull() & J.number_at_least(surface, 1.0), F.struct(
+            position.alias("class_pos"), libelle.alias("libelle"), J.as_number(surface).alias("surface")))
+
+    return F.filter(F.transform(dcnt, entry), lambda e: e.isNotNull())
+
+
 def valid_classes(parcels: DataFrame) -> DataFrame:
-    """Land-use entries of parcels: objects with a string ``libregroupement`` and a number ``surface >= 1``."""
-    exploded = parcels.where(F.col("_dcnt").isNotNull()).select(
-        *[c for c in parcels.columns if c != "_dcnt"],
-        F.posexplode("_dcnt").alias("class_pos", "_c"))
-    c = F.col("_c")
-    surface = J.get(c, "$.surface")
-    libelle = J.as_string(J.get(c, "$.libregroupement"))
-    keep = J.is_object(c) & libelle.isNotNull() & F.coalesce(J.number_at_least(surface, 1.0),
-                                                           F.lit(False))
-    return (exploded.where(keep)
-            .withColumn("libelle", libelle)
-            .withColumn("surface", J.as_number(surface))
-            .drop("_c"))
+    """One row per land-use entry that ``class_entries`` found for the parcels."""
+    return parcels.select(*[c for c in parcels.columns if c != "_dcnt"], F.inline("_dcnt"))
 
 
 # --- query-shaped views -------------------------------------------------------------
@@ -384,7 +388,7 @@ def first_address(responses: DataFrame) -> DataFrame:
 
 
 def class_explode(responses: DataFrame) -> DataFrame:
-    p = structural_levels(responses)[2].where("has_dcnt")
+    p = structural_levels(responses)[2].where("has_dcnt").withColumn("_dcnt", class_entries(F.col("_dcnt")))
     return valid_classes(p).select(*RESPONSE_KEY, *POSITIONS, "class_pos", "libelle", "surface")
 
 
