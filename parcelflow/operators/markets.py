@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.session import saved
 from parcelflow.operators.analytics import priced_transactions
 from parcelflow.operators.current import (CURRENT_ROWS_SQL, TRANSACTIONS_SQL, current_rows,
                                           current_rows_with_land)
@@ -46,17 +47,36 @@ def market_cube(mutations: DataFrame, classes: DataFrame) -> DataFrame:
     Places are communes, departments or everywhere. A column that a subtotal
     leaves out is NULL. A transaction counts once in each group it touches.
     """
-    rows = priced_parcels(mutations, classes).select(
+    rows = saved(priced_parcels(mutations, classes).select(
         F.year("datemut").alias("year"), F.substring("idpar", 1, 2).alias("department"),
         F.substring("idpar", 1, 5).alias("commune_code"), "typologie", "idmutation", "idpar",
-        "allocated_price", "land_m2")
+        "allocated_price", "land_m2"), "priced_parcels")
     keys = ["year", "department", "commune_code", "typologie"]
     levels = [[*year, *place, *kind] for year in (["year"], [])
               for place in (["department", "commune_code"], ["department"], [])
               for kind in (["typologie"], [])]
-    return (rows.groupingSets([[F.col(c) for c in level] for level in levels], *keys)
-            .agg(F.count_distinct("idmutation").alias("sales"), F.count_distinct("idpar").alias("parcels"),
-                 F.sum("allocated_price").alias("value"), F.sum("land_m2").alias("land_m2")))
+    types = dict(rows.dtypes)
+
+    def groups_of(field) -> Column:
+        """The group of each level that a row, or an entry of finest groups, belongs to."""
+        return F.array(*[F.struct(F.lit(number).alias("level"), *[
+            (field(k) if k in level else F.lit(None).cast(types[k])).alias(k) for k in keys])
+            for number, level in enumerate(levels)])
+
+    def counted(item: str, out: str) -> DataFrame:
+        """In how many groups' rows each transaction or parcel occurs: once in each, told from its few finest groups."""
+        finest = rows.where(F.col(item).isNotNull()).groupBy(item).agg(F.collect_set(F.struct(*keys)).alias("_finest"))
+        groups = F.when(F.size("_finest") == 1, groups_of(lambda k: F.col("_finest")[0][k])).otherwise(
+            F.array_distinct(F.flatten(F.transform("_finest", lambda g: groups_of(lambda k: g[k])))))
+        return finest.select(F.explode(groups).alias("_g")).groupBy("_g").agg(F.count(F.lit(1)).alias(out))
+
+    sums = (rows.groupBy(*keys).agg(F.sum("allocated_price").alias("value"), F.sum("land_m2").alias("land_m2"))
+            .select(F.explode(groups_of(F.col)).alias("_g"), "value", "land_m2"))
+    parts = sums.unionByName(counted("idmutation", "sales"), True).unionByName(counted("idpar", "parcels"), True)
+    return parts.groupBy("_g").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sales", "parcels")],
+        *[F.sum(c).alias(c) for c in ("value", "land_m2")]).select(
+        *[F.col("_g")[k].alias(k) for k in keys], "sales", "parcels", "value", "land_m2")
 
 
 def size_class(land: Column) -> Column:
