@@ -1,3 +1,4 @@
+import pandas as pd
 from pyspark.sql import functions as F
 
 from parcelflow.operators import flatten
@@ -27,3 +28,12 @@ def test_answers_are_parsed_once_for_all_staged_tables(spark, scratch_dir, monke
     extract.write_staging(_answers(spark, 3), scratch_dir)
     assert files
     assert [r.reason for r in extract.read_rejects(spark, scratch_dir).collect()] == ["stopped at properties"]
+
+
+def test_python_takes_large_texts_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    texts = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1_000_000).alias("t"))
+    assert texts.select(together("t").alias("n")).agg(F.max("n")).first()[0] <= 6_000_000
