@@ -1,7 +1,10 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from parcelflow import jobs
+from parcelflow.operators import models
 
 
 def test_typology_classifier_beats_majority_and_is_saved(spark, sf_mid, scratch_dir):
@@ -23,3 +26,10 @@ def test_price_model_predicts_the_test_period(spark, sf_mid, scratch_dir):
     assert os.path.isdir(os.path.join(path, "metrics"))
     metrics = spark.read.json(os.path.join(path, "metrics")).first()
     assert metrics.test_rows >= 1000 and metrics.accepted
+
+
+def test_training_rows_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = models._dealt_out(spark.range(5000).withColumnRenamed("id", "idmutation").coalesce(1))
+    sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 50 and max(r["count"] for r in sizes) < 200
