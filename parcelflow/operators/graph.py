@@ -1,14 +1,13 @@
 """Property groups: parcels connected by being sold in the same transaction.
 
-The graph is kept bipartite (parcel — transaction) instead of linking every
-pair of parcels of a transaction, so a 300-parcel portfolio sale adds 300
-edges, not 45,000. Components are found by min-label propagation: each round
-a transaction takes the smallest label of its parcels and each parcel the
-smallest label of its transactions, then takes its label's own label. Labels
-only decrease and are always a parcel id of the same component, so at the
-fixed point every parcel carries the smallest idpar of its component. Each
-round's labels are checkpointed to the shared folder, which keeps the plan
-short and survives executor loss.
+Instead of linking every pair of parcels of a transaction, each parcel is linked
+to the smallest one sold with it, so a 300-parcel portfolio sale adds 299 links,
+not 45,000. Parcels that were only ever sold alone have no link, and the search
+for components never sees them. The search alternates star operations: every
+round turns each parcel's links into links to its smallest neighbour, first for
+larger parcels, then for smaller ones, until components are stars around their
+smallest parcel. Each round's links are checkpointed to the shared folder, which
+keeps the plan short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import checkpoint_dir
+from parcelflow.session import checkpoint_dir, saved
 
 
 def sale_edges(mutations: DataFrame) -> DataFrame:
@@ -25,45 +24,47 @@ def sale_edges(mutations: DataFrame) -> DataFrame:
             .select("idpar", "idmutation").distinct())
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(idpar, label): label is the smallest idpar of the parcel's component.
+def component_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(idpar, label) of every linked parcel but the smallest of each component, which is the label.
 
-    Each round propagates labels over two hops (parcel, sale, parcel) and then
-    shortcuts: a parcel takes the label of its label, which is in the same
-    component and never larger. Shortcutting makes long chains converge in a
-    logarithmic number of rounds instead of one round per hop.
+    ``links`` has the columns high and low, with high > low. Long chains converge in
+    a logarithmic number of rounds.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("idpar").distinct().withColumn("label", F.col("idpar"))
+    checkpoint_dir(links.sparkSession)
+    links = links.distinct().checkpoint()
+    # Stars stay as they are; the sum doesn't depend on the order of links.
+    state = F.struct(F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("high", "low") % 1_000_000_007).alias("mark"))
+    before = links.agg(state).first()[0]
     for _ in range(max_rounds):
-        tx_label = (edges.join(labels, "idpar").groupBy("idmutation")
-                    .agg(F.min("label").alias("tx_label")))
-        offered = (edges.join(tx_label, "idmutation").groupBy("idpar")
-                   .agg(F.min("tx_label").alias("offered")))
-        stepped = (labels.join(offered, "idpar", "left")
-                   .select("idpar", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           F.col("label").alias("_was"))
-                   .persist())
-        parent = stepped.select(F.col("idpar").alias("_of"), F.col("label").alias("_next"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["_of"], "left")
-                  .select("idpar", F.least("label", F.coalesce("_next", "label")).alias("label"),
-                          "_was")
-                  .checkpoint())
-        # The round is durable in the checkpoint; its input is no longer needed.
-        stepped.unpersist()
-        if jumped.where(F.col("label") < F.col("_was")).isEmpty():
-            return jumped.drop("_was")
-        labels = jumped.drop("_was")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        around = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        smallest = around.groupBy("high").agg(F.min("low").alias("least")).select(
+            F.col("high").alias("low"), F.least("high", "least").alias("least"))
+        outward = links.join(smallest, "low").select("high", F.col("least").alias("low"))
+        # Dealt out once for the three steps that go by the larger parcel.
+        outward = outward.repartition("high").distinct()
+        lowest = outward.groupBy("high").agg(F.min("low").alias("least"))
+        inward = outward.join(lowest, "high").where(F.col("low") != F.col("least")).select(
+            F.col("low").alias("high"), F.col("least").alias("low"))
+        links = inward.unionAll(lowest.select("high", F.col("least").alias("low"))).distinct().checkpoint()
+        after = links.agg(state).first()[0]
+        if after == before:
+            return links.select(F.col("high").alias("idpar"), F.col("low").alias("label"))
+        before = after
+    raise RuntimeError(f"links still changing after {max_rounds} rounds")
 
 
 def property_groups(mutations: DataFrame) -> DataFrame:
     """One row per parcel: its group (smallest idpar), group size and transactions."""
-    edges = sale_edges(mutations)
-    labels = component_labels(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    txs = (edges.join(labels, "idpar").groupBy("label")
-           .agg(F.count_distinct("idmutation").alias("transactions")))
-    return (labels.join(sizes, "label").join(txs, "label")
-            .select("idpar", F.col("label").alias("group_id"), "group_size", "transactions"))
+    edges = saved(sale_edges(mutations), "sale_edges")
+    sales = edges.groupBy("idmutation").agg(F.min("idpar").alias("low"), F.count(F.lit(1)).alias("n"))
+    links = (edges.join(sales.where(F.col("n") > 1), "idmutation").where(F.col("idpar") != F.col("low"))
+             .select(F.col("idpar").alias("high"), "low"))
+    labels = component_labels(links)
+    # All parcels of a sale are in one group, so its smallest parcel tells which.
+    per_parcel = (edges.select("idpar", F.lit(0).alias("sales")).distinct()
+                  .unionAll(sales.select(F.col("low").alias("idpar"), F.lit(1).alias("sales")))
+                  .groupBy("idpar").agg(F.sum("sales").alias("sales")))
+    parcels = per_parcel.join(labels, "idpar", "left").select(
+        "idpar", F.coalesce("label", "idpar").alias("group_id"), "sales")
+    groups = parcels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"), F.sum("sales").alias("transactions"))
+    return parcels.join(groups, "group_id").select("idpar", "group_id", "group_size", "transactions")

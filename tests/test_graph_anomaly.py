@@ -1,7 +1,7 @@
 import duckdb
 
 from parcelflow import jobs
-from parcelflow.operators import analytics
+from parcelflow.operators import analytics, graph
 from parcelflow.operators.graph import property_groups
 from tests.compare import assert_same_rows, duck
 
@@ -67,3 +67,13 @@ def test_long_chain_converges_to_its_smallest_parcel(spark):
     df = spark.createDataFrame(rows, "idpar string, idmutation long")
     got = {r.idpar: (r.group_id, r.group_size, r.transactions) for r in property_groups(df).collect()}
     assert got == {n: ("P000", 40, 39) for n in names}
+
+
+def test_parcels_sold_alone_stay_out_of_the_search(spark, monkeypatch):
+    # Made-up sales: a chain of three, and ten parcels sold alone.
+    rows = [("A", 1), ("B", 1), ("B", 2), ("C", 2), *[(f"Z{i}", 10 + i) for i in range(10)]]
+    seen, search = [], graph.component_labels
+    monkeypatch.setattr(graph, "component_labels", lambda links: seen.append(links.count()) or search(links))
+    got = {tuple(r) for r in property_groups(spark.createDataFrame(rows, "idpar string, idmutation bigint")).collect()}
+    assert seen == [2]
+    assert got == {(p, "A", 3, 2) for p in "ABC"} | {(f"Z{i}", f"Z{i}", 1, 1) for i in range(10)}
