@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from parcelflow.functions.stats import grouped_quantiles, value_range
+from parcelflow.functions.stats import grouped_median, grouped_quantiles, value_range
 
 
 def test_quantiles_of_a_hot_group_with_ties_and_negative_values(spark):
@@ -29,3 +29,9 @@ def test_groups_without_a_kept_row_are_left_out(spark):
     df = spark.createDataFrame([("a", 1.0, True), ("a", 3.0, False), ("b", 1.0, False)], "g string, v double, own boolean")
     got = grouped_quantiles(df, ["g"], "v", {"m": 0.5}, keep_if_any="own").collect()
     assert [(r.g, r.n, r.m) for r in got] == [("a", 2, 2.0)]
+
+
+def test_values_that_count_in_the_next_groups_too(spark):
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 1.0), ("a", 2, 5.0), ("a", 4, 9.0), ("b", 1, 7.0)], "g string, m int, v double")
+    got = grouped_median(df, ["g", "m"], "v", also_in=("m", lambda m: F.array(m, m + 1))).collect()
+    assert {tuple(r) for r in got} == {("a", 1, 1, 5.0), ("a", 2, 3, 5.0), ("a", 4, 1, 9.0), ("b", 1, 1, 7.0)}
