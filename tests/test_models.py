@@ -33,3 +33,22 @@ def test_training_rows_are_dealt_out_by_number(spark, monkeypatch):
     rows = models._dealt_out(spark.range(5000).withColumnRenamed("id", "idmutation").coalesce(1))
     sizes = rows.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 50 and max(r["count"] for r in sizes) < 200
+
+
+def test_forest_reads_encoded_places_as_numbers(spark, monkeypatch):
+    parcels = spark.range(60).selectExpr(
+        "1 AS run_id", "id AS idg", "timestamp'2025-01-01' AS staged_at", "id AS idmutation",
+        "concat(10 + id % 3, '001') AS idpar", "date'2024-05-01' AS datemut", "1000.0D + id AS valeur_fonciere",
+        "if(id % 3 = 0, 'house', 'land') AS typologie", "false AS vefa", "'Town' AS commune", "'sale' AS nature")
+    areas = parcels.selectExpr("run_id", "idg", "'ground' AS libelle", "10.0D AS surface")
+    seen, fit = [], models.RandomForestClassifier.fit
+
+    def watched(self, dataset, *args):
+        seen.append(dataset.schema["features"].metadata)
+        return fit(self, dataset, *args)
+
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", watched)
+    predictions, _ = models.typology_classifier(parcels, areas)
+    assert len(seen) == 1 and "ml_attr" not in seen[0]
+    found = predictions.collect()
+    assert len(found) == 12 and all(r.typologie == r.predicted for r in found)
