@@ -44,6 +44,22 @@ def test_report_of_loaded_runs(spark, sf_mid, scratch_dir):
     assert last.value == parcels.agg(F.sum("valeur_fonciere")).first()[0]
 
 
+def test_load_gathers_no_ids_in_the_driver(spark, sf_small, scratch_dir, monkeypatch):
+    m, c = read_table(spark, sf_small, "staged_mutations"), read_table(spark, sf_small, "staged_classes")
+    plans, frame = [], type(m)
+    is_empty = frame.isEmpty
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return is_empty(rows)
+
+    monkeypatch.setattr(frame, "isEmpty", watched)
+    consolidate.export_run(m, c, scratch_dir, consolidate.latest_run(m))
+    # The only broadcast left is that of the run's few batches.
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0]
+    assert all("batch" in line for line in plans[0].splitlines() if "BroadcastHashJoin" in line)
+
+
 class CountingTransport(LogReplayTransport):
     fetches = 0
 
